@@ -86,15 +86,19 @@ def oldest_records(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
     return rows.where(F.col("replay_pos") <= k)
 
 
-def new_image_batches_after_sequence(spark: SparkSession, base_dir: str, number: str = DEFAULT_CHECKPOINT,
+def new_image_batches_after_sequence(spark: SparkSession, base_dir: str, number: str | None = None,
                                      size: int = 10) -> DataFrame:
     """New images after a sequence number, in consecutive groups of ``size`` per stream.
 
-    Groups cross shard boundaries and the last one may be short.  Each group
+    Without ``number`` each stream resumes after the start of its first listed
+    root shard.  Groups cross shard boundaries and the last one may be short.  Each group
     is assembled from its own members only, so no stream is gathered whole.
     """
     t = Tables(spark, base_dir)
-    res = single_pass(t.change_records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number)
+    shards = listed_shards(t.shard_listing)
+    checkpoints = None if number is not None else first_root_checkpoints(shards)
+    res = single_pass(t.change_records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number,
+                      checkpoints=checkpoints, shards=shards)
     with_images = res.rows.where(F.col("new_image").isNotNull())
     numbered = number_rows(with_images, ["stream_arn"], ["replay_pos"], out="image_no")
     grouped = numbered.withColumn("batch_no", ((F.col("image_no") - 1) / size).cast("bigint") + 1)
