@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardline.functions.sequence import seq_from_key, seq_key
+from shardline.functions.sequence import seq_key
 
 COMMIT_ID = ["consumer", "stream_arn", "shard_id", "commit_no"]
 SHARD_OF_CONSUMER = ["consumer", "stream_arn", "shard_id"]
@@ -27,10 +27,12 @@ def compact_progress(progress: DataFrame) -> DataFrame:
     commits = distinct_commits(progress)
     agg = commits.groupBy(*SHARD_OF_CONSUMER).agg(
         F.max(F.struct("commit_no", "drained", "committed_at")).alias("_cur"),
-        F.max(seq_key("last_sequence_number")).alias("position_key"),
+        F.max(F.when(seq_key("last_sequence_number").isNotNull(),
+                     F.struct(seq_key("last_sequence_number").alias("k"), F.col("last_sequence_number").alias("v"))))
+        .alias("_pos"),
         F.sum("n_records").alias("n_records"))
     return agg.select(*SHARD_OF_CONSUMER, F.col("_cur.commit_no").alias("commit_no"),
-                      seq_from_key("position_key").alias("position"), "position_key",
+                      F.col("_pos.v").alias("position"), F.col("_pos.k").alias("position_key"),
                       F.col("n_records").cast("bigint").alias("n_records"),
                       F.col("_cur.drained").alias("drained"), F.col("_cur.committed_at").alias("committed_at"))
 
@@ -42,13 +44,13 @@ def next_commits(resumed: DataFrame, compacted: DataFrame, open_shards: DataFram
     read; ``open_shards`` holds (stream_arn, shard_id, is_open).  A closed
     shard read to its end is drained.
     """
-    read = resumed.groupBy(*SHARD_OF_CONSUMER).agg(F.max("seq_key").alias("_last"),
+    read = resumed.groupBy(*SHARD_OF_CONSUMER).agg(F.max(F.struct("seq_key", "sequence_number")).alias("_last"),
                                                    F.count(F.lit(1)).alias("n_records"))
     return (read.join(compacted.select(*SHARD_OF_CONSUMER, "commit_no"), on=SHARD_OF_CONSUMER, how="left")
             .join(open_shards, on=["stream_arn", "shard_id"], how="left")
             .select("consumer", "stream_arn", "shard_id",
                     (F.coalesce("commit_no", F.lit(0)) + 1).cast("int").alias("commit_no"),
-                    seq_from_key("_last").alias("last_sequence_number"),
+                    F.col("_last.sequence_number").alias("last_sequence_number"),
                     F.col("n_records").cast("bigint").alias("n_records"),
                     (~F.coalesce("is_open", F.lit(True))).alias("drained"),
                     F.lit(committed_at).cast("timestamp").alias("committed_at")))

@@ -65,3 +65,30 @@ def approx_record_size_quantiles(spark: SparkSession, base_dir: str, accuracy: i
     out = recs.groupBy("stream_arn").agg(q.alias("_q"))
     return out.select("stream_arn", *[F.col("_q")[i].cast("bigint").alias(n)
                                       for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the exact reports above.
+
+_FIRST_LANDING = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY stream_arn, shard_id, event_id
+                               ORDER BY fetched_at, sequence_number) AS rn
+  FROM change_records),
+f AS (SELECT * FROM r WHERE rn = 1),
+t AS (SELECT stream_arn, first(table_name) AS table_name FROM stream_catalog GROUP BY stream_arn)
+"""
+
+DAILY_NET_CHANGES_SQL = _FIRST_LANDING + """
+SELECT t.table_name, CAST(timezone('UTC', f.approximate_creation_time) AS DATE) AS day,
+       count(*) FILTER (WHERE event_name = 'INSERT') AS n_insert,
+       count(*) FILTER (WHERE event_name = 'MODIFY') AS n_modify,
+       count(*) FILTER (WHERE event_name = 'REMOVE') AS n_remove,
+       count(*) FILTER (WHERE event_name = 'INSERT') - count(*) FILTER (WHERE event_name = 'REMOVE') AS net
+FROM f JOIN t USING (stream_arn) GROUP BY 1, 2
+"""
+
+HOURLY_SHARD_THROUGHPUT_SQL = _FIRST_LANDING + """
+SELECT stream_arn, shard_id, date_trunc('hour', timezone('UTC', approximate_creation_time)) AS hour,
+       count(*) AS n_records, sum(size_bytes) AS total_bytes
+FROM f GROUP BY 1, 2, 3
+"""

@@ -147,3 +147,16 @@ def late_records_behind_progress(spark: SparkSession, base_dir: str) -> DataFram
     out = passed.join(landed, on=["stream_arn", "shard_id", "sequence_number"], how="inner")
     return out.where(F.col("landed_at") > F.col("committed_at")).select(
         "consumer", "stream_arn", "shard_id", "sequence_number", "landed_at", "committed_at")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+COMPACTED_PROGRESS_SQL = """
+WITH c AS (SELECT DISTINCT ON (consumer, stream_arn, shard_id, commit_no) * FROM reader_progress)
+SELECT consumer, stream_arn, shard_id, max(commit_no) AS commit_no,
+       arg_max(last_sequence_number, lpad(last_sequence_number, 40, '0'))
+         FILTER (WHERE regexp_full_match(last_sequence_number, '[0-9]{1,40}')) AS position,
+       sum(n_records) AS n_records, arg_max(drained, commit_no) AS drained,
+       arg_max(committed_at, commit_no) AS committed_at
+FROM c GROUP BY consumer, stream_arn, shard_id
+"""

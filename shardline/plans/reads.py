@@ -118,10 +118,9 @@ def read_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     shards = listed_shards(t.shard_listing).where(F.col("depth").isNotNull()).select(
         "stream_arn", "shard_id", "is_open")
     per_shard = res.rows.groupBy("stream_arn", "shard_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.max("seq_key").alias("_last"))
-    from shardline.functions.sequence import seq_from_key
+        F.count(F.lit(1)).alias("n_records"), F.max(F.struct("seq_key", "sequence_number")).alias("_last"))
     return (shards.join(per_shard, on=["stream_arn", "shard_id"], how="left")
             .select("stream_arn", "shard_id",
-                    seq_from_key("_last").alias("last_sequence_number"),
+                    F.col("_last.sequence_number").alias("last_sequence_number"),
                     F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
                     (~F.col("is_open")).alias("drained")))

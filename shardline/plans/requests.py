@@ -132,3 +132,22 @@ def request_read_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     out = req.select("request_id").join(sized, on="request_id", how="left")
     return out.select("request_id", F.coalesce("n_shards", F.lit(0)).cast("bigint").alias("n_shards"),
                       F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CHECKED_REQUESTS_SQL = """
+WITH n AS (SELECT *, replace(upper(trim(position)), '-', '_') AS p FROM read_requests),
+k AS (
+  SELECT *, CASE WHEN p IN ('TRIM_HORIZON', 'LATEST', 'AT_SEQUENCE_NUMBER', 'AFTER_SEQUENCE_NUMBER') THEN p END AS pn,
+         coalesce(regexp_full_match(sequence_number, '[0-9]{1,40}'), false) AS ok_number
+  FROM n)
+SELECT request_id, pn AS position_norm,
+       CASE WHEN pn IS NULL THEN 'unknown_position'
+            WHEN pn IN ('AT_SEQUENCE_NUMBER', 'AFTER_SEQUENCE_NUMBER') THEN
+              CASE WHEN sequence_number IS NULL THEN 'missing_number'
+                   WHEN NOT ok_number THEN 'invalid_number' ELSE 'ok' END
+            WHEN sequence_number IS NOT NULL THEN 'number_ignored' ELSE 'ok' END AS status,
+       CASE WHEN ok_number THEN lpad(sequence_number, 40, '0') END AS seq_key
+FROM k
+"""
