@@ -1,0 +1,18 @@
+"""Let-binding for column expressions.
+
+``let(expr, fn)`` evaluates ``expr`` once and hands it to ``fn`` as a lambda
+variable.  Decoding nested values refers to a parsed value many times; without
+binding, each reference would copy the whole expression below it and the plan
+would grow exponentially with the nesting depth.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(expr: Column, fn: Callable[[Column], Column]) -> Column:
+    return F.element_at(F.transform(F.array(expr), fn), 1)
