@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +36,14 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     group_cols = list(group_cols)
     keys = _cols(group_cols) + _cols(order_cols)
     n = _partitions(df, num_partitions)
+    # Persisted so that the counts and the numbered rows come from one physical
+    # plan: range bounds are sampled per plan, and two plans could split rows
+    # differently.  A lost block is recomputed from the same plan and bounds.
     spread = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()))
+              .withColumn("_idx", F.monotonically_increasing_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
     stats = spread.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
