@@ -2,8 +2,12 @@
 
 Every micro-batch re-reads the shard listing, adds the batch's records to
 the rows held back so far, and releases the rows of each selected shard whose
-selected ancestors are all closed: a child is never released in an earlier
-batch than its parent, and a shard's rows are released in sequence order.
+selected ancestors are all closed and drained.  A closed parent counts as
+drained once the stream's fetch clock (the latest fetch seen) has passed the
+child's first creation time by the allowed lateness: every parent record was
+created before the child's first record and lands at most that late.  So a
+child is never released in an earlier batch than its parent, and a shard's
+rows are released in sequence order.
 Rows of shards not listed yet stay held until a listing names them.  A final
 flush after a bounded run releases what the last listing still holds back.
 """
@@ -24,7 +28,7 @@ from shardline.streaming.store import BatchStore
 
 POS = ["stream_arn", "shard_id", "sequence_number"]
 ROW_COLUMNS = ["stream_arn", "shard_id", "sequence_number", "seq_key", "event_id", "event_name", "keys",
-               "new_image", "old_image", "fetched_at"]
+               "new_image", "old_image", "approximate_creation_time", "fetched_at"]
 OUTPUT_COLUMNS = ["stream_arn", "shard_id", "sequence_number", "event_id", "event_name", "keys", "new_image",
                   "old_image"]
 
@@ -65,8 +69,9 @@ class ContinuousReader:
     """
 
     def __init__(self, spark: SparkSession, listing_loader: Callable[[], DataFrame], work_root: str,
-                 selection=None):
+                 selection=None, allowed_lateness_seconds: int = 3 * 24 * 3600):
         self.spark = spark
+        self.lateness = allowed_lateness_seconds
         self.listing_loader = listing_loader
         self.selection = selection or latest_selection("TRIM_HORIZON", None)
         root = work_root.rstrip("/")
@@ -99,10 +104,27 @@ class ContinuousReader:
         if flush:
             blocked = chosen.limit(0).select("stream_arn", "shard_id")
         else:
+            chosen_closure = (closure.join(listed, on=["stream_arn", "shard_id"], how="left_semi")
+                              .join(listed.withColumnRenamed("shard_id", "ancestor"), on=["stream_arn", "ancestor"],
+                                    how="left_semi"))
             open_chosen = chosen.where(F.col("is_open")).select("stream_arn", F.col("shard_id").alias("ancestor"))
-            blocked = (closure.join(listed, on=["stream_arn", "shard_id"], how="left_semi")
-                       .join(open_chosen, on=["stream_arn", "ancestor"], how="left_semi")
-                       .select("stream_arn", "shard_id").distinct())
+            behind_open = (chosen_closure.join(open_chosen, on=["stream_arn", "ancestor"], how="left_semi")
+                           .select("stream_arn", "shard_id"))
+            seen = pool.select("stream_arn", "fetched_at")
+            if done is not None:
+                seen = seen.unionByName(done.select("stream_arn", "fetched_at"))
+            clock = seen.groupBy("stream_arn").agg(F.max("fetched_at").alias("_clock"))
+            first = pool.groupBy("stream_arn", "shard_id").agg(F.min("approximate_creation_time").alias("_first"))
+            started = (done.select("stream_arn", "shard_id").distinct() if done is not None
+                       else first.limit(0).select("stream_arn", "shard_id"))
+            too_early = (first.join(chosen_closure.select("stream_arn", "shard_id").distinct(),
+                                    on=["stream_arn", "shard_id"], how="left_semi")
+                         .join(started, on=["stream_arn", "shard_id"], how="left_anti")
+                         .join(clock, on="stream_arn")
+                         .where(F.col("_clock") < F.col("_first") + F.make_interval(
+                             secs=F.lit(self.lateness).cast("decimal(18,6)")))
+                         .select("stream_arn", "shard_id"))
+            blocked = behind_open.unionByName(too_early).distinct()
         released = in_chosen.join(blocked, on=["stream_arn", "shard_id"], how="left_anti")
         waiting = in_chosen.join(blocked, on=["stream_arn", "shard_id"], how="left_semi").select(*ROW_COLUMNS)
         ordered = number_rows(released, ["stream_arn"], replay_order(), out="batch_pos")
@@ -126,7 +148,8 @@ class ContinuousReader:
 
     def _schema(self) -> str:
         return ("stream_arn string, shard_id string, event_id string, event_name string, sequence_number string, "
-                "keys string, new_image string, old_image string, fetched_at timestamp")
+                "keys string, new_image string, old_image string, approximate_creation_time timestamp, "
+                "fetched_at timestamp")
 
     def result(self) -> DataFrame:
         """Every delivered record, with the batch that delivered it and its place in that batch."""
