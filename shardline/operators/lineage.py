@@ -60,7 +60,7 @@ def shards_over_all_calls(listing: DataFrame) -> DataFrame:
 
 
 def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
-                  rounds_per_cut: int = 4) -> DataFrame:
+                  rounds_per_cut: int = 3) -> DataFrame:
     """Root, depth and ancestor path of every shard of ``nodes`` (unique per graph and shard_id).
 
     Returns the graph columns, ``shard_id``, ``parent_shard_id``,
@@ -69,8 +69,9 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
     nearest first); the last three are null on or below a cycle.
 
     Each round is one left self-join: an unfinished shard takes over its
-    pointer's pointer, distance and path segment.  The state is checkpointed
-    every ``rounds_per_cut`` rounds.
+    pointer's pointer, distance and path segment.  The number of rounds follows
+    from the largest graph; the state is checkpointed every ``rounds_per_cut``
+    rounds.
     """
     g = list(graph_cols)
     base = nodes.select(*g, "shard_id", "parent_shard_id")
@@ -89,11 +90,16 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
              .withColumn("_cyc", F.lit(False))
              .withColumn("_seg", F.when(has_parent, F.array(F.col("listed_parent")))
                          .otherwise(F.array().cast("array<string>"))))
+    # After k rounds an unfinished shard points 2^k levels up, and a shard on or
+    # below a cycle is marked once that exceeds its graph's size, so
+    # floor(log2(n)) + 2 rounds settle every shard of a graph of n shards.
     state = cut_lineage(state)
-    for _ in range(_MAX_ROUNDS):
-        if state.where(~F.col("_done")).isEmpty():
-            break
-        for _ in range(rounds_per_cut):
+    largest = state.agg(F.max("_n")).first()[0] or 0
+    rounds = min(_MAX_ROUNDS, max(1, int(largest).bit_length() + 1))
+    done_rounds = 0
+    while done_rounds < rounds:
+        for _ in range(min(rounds_per_cut, rounds - done_rounds)):
+            done_rounds += 1
             look = state.select(*g, F.col("shard_id").alias("_ptr"), F.col("_ptr").alias("_ptr2"),
                                 F.col("_dist").alias("_d2"), F.col("_root").alias("_r2"),
                                 F.col("_done").alias("_done2"), F.col("_cyc").alias("_c2"),

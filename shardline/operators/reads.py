@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shardline.functions.sequence import normalise_position, seq_key
 from shardline.operators.lineage import (latest_listing, shard_closure, shard_lineage, with_bounds)
 from shardline.operators.ordering import number_rows
+from shardline.operators.ranges import interval_join
 from shardline.operators.records import invalid_positions, positioned
 
 AT = "AT_SEQUENCE_NUMBER"
@@ -43,15 +44,16 @@ def located(shards: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Per checkpoint row (``stream_arn``, ``bound_key`` plus any id columns), the
     lowest-listing_pos shard of its stream whose range holds the key.
 
-    Checkpoints without a match are dropped.  The join is on the stream; the
-    range test runs on the matched rows.
+    Checkpoints without a match are dropped.  Matching is an exact interval
+    join bucketed by the shards' start numbers.
     """
     extra = [c for c in checkpoints.columns if c not in ("stream_arn", "bound_key")]
-    cand = checkpoints.join(shards.select("stream_arn", "shard_id", "listing_pos", "start_key", "end_key",
-                                          "is_open"), on="stream_arn", how="inner")
-    hits = cand.where(contains("bound_key"))
-    first = hits.groupBy("stream_arn", "bound_key", *extra).agg(
-        F.min(F.struct("listing_pos", "shard_id")).alias("_m"))
+    ids = extra or ["_cid"]
+    points = checkpoints if extra else checkpoints.withColumn("_cid", F.monotonically_increasing_id())
+    ranges = shards.select("stream_arn", "shard_id", "listing_pos", "start_key", "end_key", "is_open")
+    hits = interval_join(points, ranges, ["stream_arn"], "bound_key", ids, "start_key", "end_key", "is_open",
+                         ["shard_id"])
+    first = hits.groupBy("stream_arn", "bound_key", *ids).agg(F.min(F.struct("listing_pos", "shard_id")).alias("_m"))
     return first.select("stream_arn", "bound_key", *extra, F.col("_m.shard_id").alias("shard_id"),
                         F.col("_m.listing_pos").alias("listing_pos"))
 

@@ -47,3 +47,25 @@ def test_count_before_matches_python(spark):
         for g, k, pid in probes_rows:
             want = sum(1 for r in rows if r[0] == g and (r[1] <= k if inclusive else r[1] < k))
             assert got[pid] == want
+
+
+def test_interval_join_matches_brute_force(spark):
+    from shardline.operators.ranges import interval_join
+    rnd = random.Random(3)
+    ranges = []
+    for i in range(60):
+        s = rnd.randrange(1000)
+        kind = rnd.random()
+        if kind < 0.1:
+            ranges.append(("a", f"r{i}", f"{s:05d}", None, True))
+        elif kind < 0.15:
+            ranges.append(("a", f"r{i}", f"{s:05d}", f"{max(0, s - 5):05d}", False))
+        else:
+            ranges.append(("a" if i % 3 else "b", f"r{i}", f"{s:05d}", f"{s + rnd.randrange(80):05d}", False))
+    points = [("a" if i % 2 else "b", i, f"{rnd.randrange(1100):05d}") for i in range(200)]
+    rdf = spark.createDataFrame(ranges, "g string, rid string, s string, e string, o boolean")
+    pdf = spark.createDataFrame(points, "g string, pid bigint, k string")
+    got = sorted((r["pid"], r["rid"]) for r in interval_join(pdf, rdf, ["g"], "k", ["pid"], "s", "e", "o", ["rid"]).collect())
+    want = sorted((p[1], r[1]) for p in points for r in ranges
+                  if p[0] == r[0] and r[2] <= p[2] and (r[4] or (r[3] is not None and r[3] >= r[2] and p[2] <= r[3])))
+    assert got == want
