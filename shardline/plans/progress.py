@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.sequence import seq_key
 from shardline.operators.ordering import number_rows
+from shardline.operators.ranges import interval_join
 from shardline.operators.progress import (SHARD_OF_CONSUMER, compact_progress, distinct_commits,
                                           next_commits)
 from shardline.operators.reads import listed_shards, replay_order
@@ -129,7 +130,8 @@ def late_records_behind_progress(spark: SparkSession, base_dir: str) -> DataFram
     A record is passed by the consumer's earliest commit whose position is at
     or above it.  Positions of a consumer's commits on a shard are turned into
     disjoint ranges (a commit owns the keys above the running maximum of the
-    commits before it), so each record matches at most one range.
+    commits before it), so each record matches at most one range per
+    consumer; records meet ranges through a bucketed interval join.
     """
     t = Tables(spark, base_dir)
     recs = positioned(t.change_records.select("stream_arn", "shard_id", "sequence_number", "fetched_at",
@@ -141,9 +143,13 @@ def late_records_behind_progress(spark: SparkSession, base_dir: str) -> DataFram
     w = Window.partitionBy(*SHARD_OF_CONSUMER).orderBy("commit_no").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (commits.withColumn("_lo", F.max("_k").over(w))
               .where(F.col("_lo").isNull() | (F.col("_k") > F.col("_lo")))
-              .select(*SHARD_OF_CONSUMER, "_lo", F.col("_k").alias("_hi"), "committed_at"))
-    passed = recs.join(ranges, on=["stream_arn", "shard_id"], how="inner").where(
-        (F.col("_lo").isNull() | (F.col("seq_key") > F.col("_lo"))) & (F.col("seq_key") <= F.col("_hi")))
+              .select(*SHARD_OF_CONSUMER, F.coalesce("_lo", F.lit("")).alias("_from"), F.col("_k").alias("_to"),
+                      "committed_at", F.lit(False).alias("_open")))
+    # Each commit range owns (lo, hi]; the join takes lo inclusively and the
+    # exact test below drops a record equal to lo, which the previous range owns.
+    passed = interval_join(recs, ranges, ["stream_arn", "shard_id"], "seq_key", ["sequence_number"], "_from", "_to",
+                           "_open", ["consumer", "_to"])
+    passed = passed.where(F.col("seq_key") > F.col("_from"))
     out = passed.join(landed, on=["stream_arn", "shard_id", "sequence_number"], how="inner")
     return out.where(F.col("landed_at") > F.col("committed_at")).select(
         "consumer", "stream_arn", "shard_id", "sequence_number", "landed_at", "committed_at")

@@ -55,3 +55,32 @@ def test_locate_sequence_matches_brute_force(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     got = sorted((tuple(r) for r in requests.locate_sequence(spark, base).collect()), key=repr)
     assert got == brute_locate(base)
+
+
+def brute_late_records(base):
+    cr = pd.read_parquet(os.path.join(base, "change_records.parquet"),
+                         columns=["stream_arn", "shard_id", "sequence_number", "fetched_at"])
+    pr = pd.read_parquet(os.path.join(base, "reader_progress.parquet"))
+    cr = cr[cr.sequence_number.map(lambda s: isinstance(s, str) and bool(SEQ.match(s))).astype(bool)]
+    landed = cr.groupby(["stream_arn", "shard_id", "sequence_number"]).fetched_at.min().reset_index()
+    pr = pr.drop_duplicates(["consumer", "stream_arn", "shard_id", "commit_no"])
+    pr = pr[pr.last_sequence_number.map(lambda s: isinstance(s, str) and bool(SEQ.match(s))).astype(bool)]
+    out = []
+    for (arn, shard), commits in pr.groupby(["stream_arn", "shard_id"]):
+        recs = landed[(landed.stream_arn == arn) & (landed.shard_id == shard)]
+        for consumer, cs in commits.groupby("consumer"):
+            cs = cs.sort_values("commit_no")
+            for r in recs.itertuples():
+                k = r.sequence_number.rjust(40, "0")
+                hit = next((c for c in cs.itertuples() if c.last_sequence_number.rjust(40, "0") >= k), None)
+                if hit is not None and r.fetched_at > hit.committed_at:
+                    out.append((consumer, arn, shard, r.sequence_number))
+    return sorted(out)
+
+
+def test_late_records_match_brute_force(spark, data_root):
+    from shardline.plans import progress
+    base = os.path.join(data_root, "odd")
+    got = sorted((r["consumer"], r["stream_arn"], r["shard_id"], r["sequence_number"])
+                 for r in progress.late_records_behind_progress(spark, base).collect())
+    assert got == brute_late_records(base)
