@@ -20,15 +20,25 @@ from shardline.operators.ordering import count_before, number_rows
 
 
 def interval_join(points: DataFrame, ranges: DataFrame, group_cols: Sequence[str], point_key: str,
-                  point_id: Sequence[str], start: str, end: str, is_open: str, range_id: Sequence[str]) -> DataFrame:
+                  point_id: Sequence[str], start: str, end: str, is_open: str, range_id: Sequence[str],
+                  direct_limit: int = 256) -> DataFrame:
     """Pairs of (point, range) of the same group with start <= key <= end.
 
     An open range has no upper bound; a range whose end is null without being
     open, or lies below its start, or whose start is null, matches nothing.
     Returns the point's columns and the range's columns.
+
+    When no group has more than ``direct_limit`` ranges (checked with one
+    small aggregate), points join their group's ranges directly, so a point
+    meets at most that many ranges; otherwise the bucketed join is used.
     """
     g, pid, rid = list(group_cols), list(point_id), list(range_id)
     valid = ranges.where(F.col(start).isNotNull() & (F.col(is_open) | (F.col(end).isNotNull() & (F.col(end) >= F.col(start)))))
+    k = F.col(point_key)
+    widest = valid.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if widest <= direct_limit:
+        direct = points.join(valid, on=g, how="inner")
+        return direct.where(k.isNotNull() & (F.col(start) <= k) & (F.col(is_open) | (k <= F.col(end))))
     starts = number_rows(valid.select(*g, F.col(start).alias("_key")).distinct(), g, ["_key"], out="_b")
     last = starts.groupBy(*g).agg(F.max("_b").alias("_last"))
     items = starts.select(*g, "_key")
@@ -44,5 +54,4 @@ def interval_join(points: DataFrame, ranges: DataFrame, group_cols: Sequence[str
              .drop("_lo", "_hi", "_last"))
     placed = points.join(p_bucket.drop("_key"), on=[*g, *pid]).where(F.col("_bucket") > 0)
     pairs = placed.join(spans, on=[*g, "_bucket"]).drop("_bucket")
-    k = F.col(point_key)
     return pairs.where((F.col(start) <= k) & (F.col(is_open) | (k <= F.col(end))))

@@ -65,7 +65,10 @@ def test_interval_join_matches_brute_force(spark):
     points = [("a" if i % 2 else "b", i, f"{rnd.randrange(1100):05d}") for i in range(200)]
     rdf = spark.createDataFrame(ranges, "g string, rid string, s string, e string, o boolean")
     pdf = spark.createDataFrame(points, "g string, pid bigint, k string")
-    got = sorted((r["pid"], r["rid"]) for r in interval_join(pdf, rdf, ["g"], "k", ["pid"], "s", "e", "o", ["rid"]).collect())
+    got = sorted((r["pid"], r["rid"]) for r in interval_join(pdf, rdf, ["g"], "k", ["pid"], "s", "e", "o", ["rid"],
+                                                              direct_limit=0).collect())
+    direct = sorted((r["pid"], r["rid"]) for r in interval_join(pdf, rdf, ["g"], "k", ["pid"], "s", "e", "o", ["rid"]).collect())
+    assert got == direct
     want = sorted((p[1], r[1]) for p in points for r in ranges
                   if p[0] == r[0] and r[2] <= p[2] and (r[4] or (r[3] is not None and r[3] >= r[2] and p[2] <= r[3])))
     assert got == want
