@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL on DuckDB over the same Parquet tables and compare results."""
+"""Helpers that run SQL on DuckDB over the same Parquet tables and compare results."""
 
 import datetime as dt
 import decimal
