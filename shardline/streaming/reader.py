@@ -96,10 +96,9 @@ class ContinuousReader:
             pool = pool.join(done.select(*POS), on=POS, how="left_anti")
         pool = pool.cache()
 
-        chosen, closure = self.selection(self.listing_loader())
+        chosen, closure, known = self._selection()
         listed = chosen.select("stream_arn", "shard_id")
         in_chosen = apply_rule(pool.join(chosen.drop("is_open"), on=["stream_arn", "shard_id"], how="inner"))
-        known = self.listing_loader().select("stream_arn", "shard_id").distinct()
         unlisted = pool.join(known, on=["stream_arn", "shard_id"], how="left_anti")
         if flush:
             blocked = chosen.limit(0).select("stream_arn", "shard_id")
@@ -139,6 +138,24 @@ class ContinuousReader:
         pool.unpersist()
         del spark
 
+    def _selection(self):
+        """Selected shards, their closure and all listed shards, recomputed only when the listing changes.
+
+        The listing is re-read every trigger; its fingerprint (row count and
+        newest call) is one small aggregate, and lineage is rebuilt only when a
+        new call has arrived.
+        """
+        listing = self.listing_loader()
+        key = tuple(listing.agg(F.count(F.lit(1)), F.max("described_at")).first())
+        if getattr(self, "_sel_key", None) != key:
+            for df in getattr(self, "_sel", ()):
+                df.unpersist()
+            chosen, closure = self.selection(listing)
+            known = listing.select("stream_arn", "shard_id").distinct()
+            self._sel = tuple(d.persist() for d in (chosen, closure, known))
+            self._sel_key = key
+        return self._sel
+
     def flush(self) -> None:
         """Release everything the current listing selects (after a bounded run has consumed its source)."""
         ids = self.delivered.batches() + self.held.batches()
