@@ -72,22 +72,26 @@ def top_k(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence, k: int
 
 
 def count_before(items: DataFrame, probes: DataFrame, group_cols: Sequence[str], key: str,
-                 probe_id: Sequence[str], inclusive: bool, out: str = "n_before") -> DataFrame:
+                 probe_id: Sequence[str], inclusive, out: str = "n_before") -> DataFrame:
     """For each probe, how many items of its group have a key below the probe's key.
 
-    With ``inclusive`` items equal to the key count too.  Items and probes are
-    numbered together and probes alone (both with :func:`number_rows`), and
-    the difference of the two positions is the count, so no item is paired
-    with any probe.  ``probes`` carries ``group_cols``, ``key`` and the unique
-    ``probe_id`` columns; ``items`` carries ``group_cols`` and ``key``.
+    With ``inclusive`` items equal to the key count too; ``inclusive`` is a
+    bool for all probes or the name of a boolean column of ``probes``.  Items
+    and probes are numbered together and probes alone (both with
+    :func:`number_rows`), and the difference of the two positions is the
+    count, so no item is paired with any probe.  ``probes`` carries
+    ``group_cols``, ``key`` and the unique ``probe_id`` columns; ``items``
+    carries ``group_cols`` and ``key``.
     """
     group_cols, probe_id = list(group_cols), list(probe_id)
-    tie = 2 if inclusive else 0
+    # Items sort with tie 1; a probe sorts before equal items (0) or after them (2).
+    tie = (F.when(F.col(inclusive), 2).otherwise(0) if isinstance(inclusive, str)
+           else F.lit(2 if inclusive else 0))
     it = items.select(*group_cols, F.col(key).alias("_k"), F.lit(1).alias("_t"),
                       *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id])
-    pr = probes.select(*group_cols, F.col(key).alias("_k"), F.lit(tie).alias("_t"), *probe_id)
+    pr = probes.select(*group_cols, F.col(key).alias("_k"), tie.alias("_t"), *probe_id)
     both = number_rows(it.unionByName(pr), group_cols, ["_k", "_t", *probe_id], out="_pos_all")
     alone = number_rows(pr, group_cols, ["_k", "_t", *probe_id], out="_pos_probe")
-    mixed = both.where(F.col("_t") == tie).select(*group_cols, *probe_id, "_pos_all")
+    mixed = both.where(F.col("_t") != 1).select(*group_cols, *probe_id, "_pos_all")
     return (mixed.join(alone.select(*group_cols, *probe_id, "_pos_probe"), on=[*group_cols, *probe_id])
             .select(*group_cols, *probe_id, (F.col("_pos_all") - F.col("_pos_probe")).alias(out)))

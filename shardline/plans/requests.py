@@ -73,11 +73,9 @@ def _kept_in_start_shard(recs: DataFrame, counts: DataFrame, hit: DataFrame) ->
     """Records of each request's start shard kept by AT (>= n) or AFTER (> n)."""
     g = ["stream_arn", "shard_id"]
     items = recs.select(*g, F.col("seq_key").alias("key"))
-    parts = []
-    for pos, inclusive in ((AT, False), (AFTER, True)):
-        probes = hit.where(F.col("position_norm") == pos).select(*g, F.col("seq_key").alias("key"), "request_id")
-        parts.append(count_before(items, probes, g, "key", ["request_id"], inclusive=inclusive))
-    before = parts[0].unionByName(parts[1])
+    probes = hit.select(*g, F.col("seq_key").alias("key"), "request_id",
+                        (F.col("position_norm") == AFTER).alias("_after"))
+    before = count_before(items, probes, g, "key", ["request_id"], inclusive="_after")
     return (hit.join(before, on=[*g, "request_id"], how="left").join(counts, on=g, how="left")
             .withColumn("n_kept", F.coalesce(F.col("n_total"), F.lit(0)) - F.coalesce(F.col("n_before"), F.lit(0))))
 

@@ -21,7 +21,8 @@ def _blank(s):
     return s is None or s.strip(" \t\n\r\f\v") == ""
 
 
-def brute_single_pass(listing: pd.DataFrame, records: pd.DataFrame, position: str, number: str | None):
+def brute_single_pass(listing: pd.DataFrame, records: pd.DataFrame, position: str, number: str | None,
+                      shard_counts: dict | None = None):
     out = []
     key = number.rjust(40, "0") if number else None
     listing = listing.drop_duplicates(["stream_arn", "described_at", "shard_id"])
@@ -64,6 +65,8 @@ def brute_single_pass(listing: pd.DataFrame, records: pd.DataFrame, position: st
                         if sid not in chosen and r.parent_shard_id in chosen:
                             chosen[sid] = ("all", None)
                             changed = True
+        if shard_counts is not None:
+            shard_counts[arn] = len(chosen)
         recs = records[(records.stream_arn == arn) & records.shard_id.isin(list(chosen))]
         recs = recs.loc[recs.sequence_number.map(_valid).astype(bool)]
         recs = recs.sort_values(["fetched_at", "event_id"]).drop_duplicates(

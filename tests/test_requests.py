@@ -84,3 +84,31 @@ def test_late_records_match_brute_force(spark, data_root):
     got = sorted((r["consumer"], r["stream_arn"], r["shard_id"], r["sequence_number"])
                  for r in progress.late_records_behind_progress(spark, base).collect())
     assert got == brute_late_records(base)
+
+
+def test_request_read_sizes_match_brute_force(spark, data_root):
+    from test_reads import brute_single_pass
+    base = os.path.join(data_root, "odd")
+    req = pd.read_parquet(os.path.join(base, "read_requests.parquet"))
+    req = req.astype(object).where(req.notna(), None)
+    listing = pd.read_parquet(os.path.join(base, "shard_listing.parquet"))
+    listing = listing.astype(object).where(listing.notna(), None)
+    records = pd.read_parquet(os.path.join(base, "change_records.parquet"),
+                              columns=["stream_arn", "shard_id", "event_id", "sequence_number", "fetched_at"])
+    want = []
+    for r in req.itertuples():
+        pos = _norm_pos(r.position)
+        if pos is None:
+            continue
+        seq_ok = isinstance(r.sequence_number, str) and bool(SEQ.match(r.sequence_number))
+        if pos in ("AT_SEQUENCE_NUMBER", "AFTER_SEQUENCE_NUMBER") and not seq_ok:
+            continue
+        if pos == "LATEST":
+            want.append((r.request_id, 0, 0))
+            continue
+        sizes = {}
+        rows = brute_single_pass(listing[listing.stream_arn == r.stream_arn], records, pos,
+                                 r.sequence_number if pos != "TRIM_HORIZON" else None, sizes)
+        want.append((r.request_id, sizes.get(r.stream_arn, 0), len(rows)))
+    got = sorted(tuple(x) for x in requests.request_read_sizes(spark, base).collect())
+    assert got == sorted(want)
