@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.llm.words import byte_class, shingles_of, slices, words_of
+from shardline.session import cut_lineage
 from shardline.sources.tables import read_table
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
@@ -34,14 +35,14 @@ LOOKALIKES = str.maketrans(
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "pond scum", "idiot proof")
 
 STEM_LENGTHS = range(4, 9)
-LARGEST_SAMPLE = 20_000  # labelled documents that the last step, a logistic fit on three features, may see
-LEAST_SHARE = 0.01  # of toxic documents that hold a stem; so at most (stems per document) / 0.01 stems qualify
+SAMPLE_ROWS = 20_000  # labelled documents to learn from, at most
+LEAST_SHARE = 0.01  # of toxic documents that hold a stem; which bounds the number of stems looked up
 LEAST_DOCUMENTS = 4
 LEAST_Z = 3.0
 
 _NOT_WORD = byte_class((0, 47), (58, 96), (123, 127))
 _WORD = re.compile(r"[^\W_]+")
-_FEATURES = "doc_id long, f0 double, f1 double, f2 double"
+_FEATURES = "f0 double, f1 double, f2 double"
 
 
 def fold(text: str) -> str:
@@ -93,10 +94,9 @@ def features(automaton: ahocorasick.Automaton, text: str) -> tuple[float, float,
     return math.log1p(total), math.log1p(100 * total / n_words), math.log1p(len(best))
 
 
-def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
-    for batch in batches:
-        for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            yield key, text.as_py() or ""
+def _texts(batch: pa.RecordBatch) -> Iterator[str]:
+    """One text at a time, so that a batch of long ones isn't copied whole; a null one is empty."""
+    return (text.as_py() or "" for text in batch.column("text"))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def _counts(docs: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
             seen.clear()
             return rows
 
-        for _, text in _each_text(batches):
+        for text in (text for batch in batches for text in _texts(batch)):
             seen.update(stems_of(text) if wanted is None else stems_of(text) & wanted)
             if len(seen) > 200_000:
                 yield flush()
@@ -159,47 +159,42 @@ def fit_curve(rows: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(w)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Lexicon:
-    """Learn from every labelled document for which `learn_from` holds (all by default).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
+    """Learn from up to `sample_rows` labelled documents for which `learn_from`, a condition on doc_id, holds.
 
-    Near copies of a toxic text count once, so that the words of one much-copied text don't enter the
-    lexicon. Only stems frequent among toxic documents are looked up in clean ones and brought to the
-    driver; LEAST_SHARE bounds their number whatever the size of the corpus.
+    The bound keeps the sample small enough to find its texts without moving any other. Near copies of a
+    toxic text count once, so that the words of one much-copied text don't enter the lexicon. Only stems
+    frequent among toxic documents are looked up in clean ones.
     """
-    marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    train = docs.select("doc_id", "text").where(F.lit(True) if learn_from is None else learn_from).join(marked, "doc_id")
+    marked = labels.where("toxic is not null and doc_id is not null").where(F.lit(True) if learn_from is None else learn_from)
+    sample = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    train = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     toxic, clean = train.where("toxic = 1"), train.where("toxic = 0")
     firsts = toxic.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, signature long").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    distinct = toxic.join(firsts.select("doc_id"), "doc_id", "left_semi")
     n_toxic, n_clean = firsts.count(), clean.count()
     if not n_toxic or not n_clean:
         return Lexicon({})
     least = max(LEAST_DOCUMENTS, LEAST_SHARE * n_toxic)
-    among_toxic = {r.stem: r.n for r in _counts(distinct, None).where(F.col("n") >= least).collect()}
+    among_toxic = {r.stem: r.n for r in _counts(toxic.join(firsts, "doc_id", "left_semi"), None).where(F.col("n") >= least).collect()}
     among_clean = {r.stem: r.n for r in _counts(clean, frozenset(among_toxic)).collect()}
     lexicon = Lexicon(choose_stems(among_toxic, among_clean, n_toxic, n_clean))
-    share = min(1.0, LARGEST_SAMPLE / (n_toxic + n_clean))
-    sample = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text", "toxic")
-    seen = np.array([[r.f0, r.f1, r.f2, r.toxic] for r in sample.select("doc_id", "text").mapInArrow(_measure(lexicon), _FEATURES).join(marked, "doc_id").collect()])
-    if len(seen) == 0 or len(set(seen[:, 3])) < 2:
-        return lexicon
-    return Lexicon(lexicon.weights, lexicon.exceptions, fit_curve(seen[:, :3], seen[:, 3]))
+    seen = np.array([tuple(r) for r in train.mapInArrow(_measure(lexicon, "toxic"), f"toxic long, {_FEATURES}").collect()], dtype=float)
+    return Lexicon(lexicon.weights, lexicon.exceptions, fit_curve(seen[:, 1:], seen[:, 0]))
 
 
-def _measure(lexicon: Lexicon):
+def _measure(lexicon: Lexicon, key: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            keys = batch.column("doc_id")
-            found = np.array([features(automaton, text) for _, text in _each_text([batch])], dtype=float).reshape(-1, 3)
-            yield pa.record_batch({"doc_id": keys.cast(pa.int64())} | {f"f{k}": pa.array(found[:, k]) for k in range(3)})
+            found = np.array([features(automaton, text) for text in _texts(batch)], dtype=float).reshape(-1, 3)
+            yield pa.record_batch({key: batch.column(key).cast(pa.int64())} | {f"f{k}": pa.array(found[:, k]) for k in range(3)})
 
     return run
 
 
 def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """doc_id and the probability, 0 to 1, that the text is toxic: one row per row of `docs`."""
-    found = docs.select("doc_id", "text").mapInArrow(_measure(lexicon), _FEATURES)
+    found = docs.select("doc_id", "text").mapInArrow(_measure(lexicon, "doc_id"), f"doc_id long, {_FEATURES}")
     bias, *slopes = (float(w) for w in lexicon.curve)
     logit = sum((F.lit(w) * F.col(f"f{k}") for k, w in enumerate(slopes)), F.lit(bias))
     return found.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
@@ -226,7 +221,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
         for batch in batches:
-            seen = [features(automaton, text.as_py() or "") for text in batch.column("text")]
+            seen = [features(automaton, text) for text in _texts(batch)]
             yield batch.filter(pa.array([bias + sum(w * f for w, f in zip(slopes, row, strict=True)) < 0 for row in seen], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
