@@ -172,6 +172,17 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text; others stay as they are, all rows of them."""
-    found = find_passages(docs, benchmark_phrases(read_table(spark, base_dir, "benchmark")))
-    return docs.join(found.where(contaminated()).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more is benchmark text; the others stay as they are."""
+    phrases = benchmark_phrases(read_table(spark, base_dir, "benchmark"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = _Shard(phrases)
+            for part in slices([batch], "doc_id", "text"):
+                shard.add(part)
+            if shard.documents:
+                found = shard.search()
+                n_hit, n_words = (found.column(name).to_numpy() for name in ("n_hit", "n_words"))
+                yield batch.filter(pa.array((n_hit == 0) | (20 * n_hit < n_words)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shardline.llm.components import connected_components
 from shardline.llm.words import byte_class, mix, shingles_of, slices, words_of
-from shardline.session import cut_lineage
+from shardline.session import cut_lineage, scratch_path
 from shardline.sources.tables import read_table
 
 WORDS = 5
@@ -189,7 +189,9 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep of each near-duplicate group the document with the smallest doc_id; `base_dir` isn't needed.
 
-    Of rows that repeat a doc_id, one stays; rows with a null doc_id stay.
+    All rows of that doc_id stay, and so do rows with a null one. The ids to drop are written first: Spark
+    then knows their size, and sends them to the documents if they are few.
     """
-    kept = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti")
+    later = scratch_path(spark, "later-copies")
+    similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct().write.parquet(later)
+    return docs.join(spark.read.parquet(later), "doc_id", "left_anti").select(docs.columns)
