@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.llm.fm_index import FmIndex
-from shardline.llm.words import byte_class, slices, words_of
+from shardline.llm.words import byte_class, key_column, slices, words_of
 from shardline.sources.tables import read_table
 
 PHRASE_WORDS = 13
@@ -134,7 +134,7 @@ class _Shard:
             for k in pairs:
                 items[k // len(phrases.names)].append(phrases.names[k % len(phrases.names)])
         batch = pa.record_batch({
-            "doc_id": pa.array(np.concatenate(self.keys), pa.int64(), from_pandas=True), "n_words": pa.array(np.concatenate(self.n_words), pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
+            "doc_id": key_column(np.concatenate(self.keys)), "n_words": pa.array(np.concatenate(self.n_words), pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
             "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), "items": pa.array(items, pa.list_(pa.string()))})
         self.__init__(self.phrases)
         return batch

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardline.llm.words import mix, powers, slices
+from shardline.llm.words import NULL_KEY, key_column, mix, powers, slices
 from shardline.session import cut_lineage
 from shardline.sources.tables import read_table
 
@@ -76,10 +76,12 @@ def stretch_table(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             out: list[tuple] = []
             text_keys = batch.column("text_key").to_numpy()
-            for row, part in enumerate(slices([batch], "doc_id", "text", 1)):
-                for offset in range(0, len(part.data) - length + 1, PIECE_BYTES):
-                    anchor, kind, first, last = stretches_of(part.data[offset:offset + PIECE_BYTES + length - 1], length)
-                    out.append((anchor.view(np.int64), kind.view(np.int64), first + offset, last + offset, np.full(len(first), part.keys[0]), np.full(len(first), text_keys[row])))
+            whole = next(slices([batch], "doc_id", "text", batch.nbytes + 1), None)
+            for row in range(batch.num_rows):
+                data = whole.data[whole.starts[row]:whole.starts[row + 1]]
+                for offset in range(0, len(data) - length + 1, PIECE_BYTES):
+                    anchor, kind, first, last = stretches_of(data[offset:offset + PIECE_BYTES + length - 1], length)
+                    out.append((anchor.view(np.int64), kind.view(np.int64), first + offset, last + offset, np.full(len(first), whole.keys[row]), np.full(len(first), text_keys[row])))
             if out:
                 names = ("anchor", "kind", "first", "last", *_KEY)
                 yield pa.record_batch({name: pa.array(np.concatenate(column), pa.int64()) for name, column in zip(names, zip(*out, strict=True), strict=True)})
@@ -189,7 +191,7 @@ def _removal(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             kept = data[~gone].tobytes()
             rows.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), hashlib.sha256(kept).hexdigest(), kept))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-        yield pa.record_batch({"doc_id": batch.column("doc_id")} | {name: pa.array([row[k] for row in rows], kinds[k]) for k, name in enumerate(("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"))})
+        yield pa.record_batch({"doc_id": key_column(batch.column("doc_id").to_numpy())} | {name: pa.array([row[k] for row in rows], kinds[k]) for k, name in enumerate(("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"))})
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
@@ -199,7 +201,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     the texts as given and don't cross documents. A null text is an empty one. Cuts may fall inside a
     character, so what is left is binary.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_KEY)).alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     ranges = repeated_strings(docs, length, keep_first).groupBy(_KEY).agg(F.collect_list(F.struct("first", "last")).alias("r")) \
         .select(*_KEY, F.col("r.first").alias("firsts"), F.col("r.last").alias("lasts"))
     return docs.join(ranges.hint("shuffle_hash"), _KEY, "left").select("doc_id", "text", "firsts", "lasts").mapInArrow(

@@ -125,26 +125,28 @@ def _as_spelled(entity: Column, surrogate: Column) -> Column:
 
 
 def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """`docs` with its columns, the personal data in `text` replaced, and n_entities, how many mentions were.
+    """`docs` with its columns, the personal data in `text` replaced, and n_entities, how many
+    mentions were, which takes the place of a column of that name.
 
     Other columns aren't looked at. Null texts stay null. Surrogates depend on `key`; keep it secret, or
     they can be found by trial.
     """
-    text = F.col("text")
+    text = F.col("row").getField("text")
     mentions = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
     holds = F.coalesce(text.rlike(ENTITY), F.lit(False))
-    within = docs.where(holds).withColumn("text_key_", F.sha2("text", 256))
-    found = cut_lineage(within.select("text_key_", F.explode(F.array_distinct(mentions)).alias("entity")).distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    within = rows.where(holds).withColumn("text_key", F.sha2(text, 256))
+    found = cut_lineage(within.select("text_key", F.explode(F.array_distinct(mentions)).alias("entity")).distinct())
     spelled = found.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("canonical", _canonical(F.col("kind"), F.col("entity")))
     surrogates = spelled.join(assign_surrogates(spelled, key), ["kind", "canonical"]).select("entity", F.when(
         F.col("kind").isin("phone", "card", "ssn"), _as_spelled(F.col("entity"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("surrogate"))
-    tables = found.join(surrogates, "entity").groupBy("text_key_").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("table_"))
+    tables = found.join(surrogates, "entity").groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
     between = F.split(text, ENTITY, -1)
     renewed = F.concat(F.element_at(between, 1), F.array_join(F.zip_with(F.slice(between, F.lit(2), F.size(between)), mentions, lambda rest, entity: F.concat(
-        F.element_at(F.col("table_"), entity), rest)), ""))
-    replaced = within.join(tables, "text_key_").withColumn("n_entities", F.size(mentions).cast("long")).withColumn("text", renewed)
-    columns = [*docs.columns, "n_entities"]
-    return replaced.select(columns).unionByName(docs.where(~holds).withColumn("n_entities", F.lit(0).cast("long")).select(columns))
+        F.element_at(F.col("surrogates"), entity), rest)), ""))
+    replaced = within.join(tables, "text_key").select(F.col("row").withField("text", renewed).alias("row"), F.size(mentions).cast("long").alias("n_entities"))
+    every = replaced.union(rows.where(~holds).select("row", F.lit(0).cast("long")))
+    return every.select(*[F.col("row").getField(name).alias(name) for name in docs.columns if name != "n_entities"], "n_entities")
 
 
 def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +156,6 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataF
 
 def mask_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The same documents with surrogates in place of personal data; `base_dir` isn't needed."""
-    masked = replace_personal_data(docs)
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    masked = replace_personal_data(docs.select(columns))
+    return masked.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(columns)

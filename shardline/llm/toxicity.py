@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.llm.words import byte_class, shingles_of, slices, words_of
+from shardline.llm.words import byte_class, key_column, shingles_of, slices, words_of
 from shardline.session import cut_lineage
 from shardline.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, value = shingles_of(words_of(part, ~_NOT_WORD), len(part.keys), 5)
         least = np.full(len(part.keys), np.iinfo(np.uint64).max, dtype=np.uint64)
         np.minimum.at(least, doc, value)
-        yield pa.record_batch({"doc_id": pa.array(part.keys, pa.int64()), "signature": pa.array(least.view(np.int64))})
+        yield pa.record_batch({"doc_id": key_column(part.keys), "signature": pa.array(least.view(np.int64))})
 
 
 def _counts(docs: DataFrame, wanted: frozenset[str] | None) -> DataFrame:

@@ -8,7 +8,8 @@ Archives are written and read by Spark's text source, with the format's version
 records. Where a payload itself holds that line, it is cut inside the line, so the separator stays unique.
 
 Of pages with equal payloads, the one with the smallest page_id is stored, and the others revisit it. A null
-payload is an empty one. Repeated rows of a page give equal records.
+payload is an empty one. Repeated rows of a page give equal records. Pages with a null page_id are left
+out, as nothing could refer to them.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write each row of `pages` (page_id, url, html) to archives in a new folder."""
-    spark = pages.sparkSession
+    spark, pages = pages.sparkSession, pages.where("page_id is not null")
     listed = scratch_path(spark, "revisits")
     find_revisits(pages, least_bytes).write.parquet(listed)
     html = F.when(F.col("refers_to").isNull(), F.coalesce("html", F.lit(""))).otherwise("")

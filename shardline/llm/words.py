@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 16
+NULL_KEY = -(1 << 63)  # stands for a null key inside a slice
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -32,6 +33,11 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
     return table
 
 
+def key_column(keys: np.ndarray) -> pa.Array:
+    """Keys of a slice as they came, nulls included."""
+    return pa.array(keys, pa.int64(), mask=keys == NULL_KEY)
+
+
 class Slice(NamedTuple):
     """Some documents of a batch: their keys, all their bytes, and where each begins (one more than keys)."""
 
@@ -55,7 +61,7 @@ def slices(batches: Iterator[pa.RecordBatch], key: str, text: str, max_bytes: in
         if batch.num_rows == 0:
             continue
         texts = pc.fill_null(batch.column(text).cast(pa.large_binary()), b"")
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        keys = pc.fill_null(batch.column(key).cast(pa.int64()), NULL_KEY).to_numpy()
         _, offsets, values = texts.buffers()
         at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(values, dtype=np.uint8) if values is not None else np.zeros(0, dtype=np.uint8)
