@@ -23,7 +23,7 @@ STRMAP = "map<string,string>"
 
 # JSON kind of the first member's payload, read from the text: the first
 # non-space character after the first member name.
-_FIRST_MEMBER = r'\A\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*(\S)'
+_FIRST_MEMBER = r'(?s)\A\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*(\S)'
 
 
 def _col(c) -> Column:
@@ -35,6 +35,16 @@ def as_map(text) -> Column:
     return F.from_json(_col(text), STRMAP)
 
 
+def image_map(text) -> Column:
+    """Attributes of an item image, as :func:`as_map`; null also when anything follows the object.
+
+    ``from_json`` stops at the object's end.  As the member of an array, the text must be one value.
+    """
+    t = _col(text)
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")) == 1
+    return F.when(alone, as_map(t))
+
+
 def raw_tag(value) -> Column:
     """First member name as written; '' for an empty object, null for a non-object."""
     m = as_map(value)
@@ -65,14 +75,14 @@ def payload_kind(value) -> Column:
 
 def quote_json_string(c) -> Column:
     """JSON text of a string value (with quotes and escapes)."""
-    return F.regexp_extract(F.to_json(F.array(_col(c))), r"\A\[(.*)\]\z", 1)
+    return F.regexp_extract(F.to_json(F.array(_col(c))), r"(?s)\A\[(.*)\]\z", 1)
 
 
 def payload_json(value) -> Column:
     """First member's value as JSON text equal in value to the input."""
     kind = payload_kind(value)
     text = payload_text(value)
-    return F.when(kind == "string", quote_json_string(text)).otherwise(text)
+    return F.when(kind == "string", quote_json_string(text)).when(kind == "null", "null").otherwise(text)
 
 
 def payload_ok(tag: Column, kind: Column) -> Column:

@@ -31,7 +31,7 @@ def route(records: DataFrame, errors: DataFrame, policy: str = REPORT, error_tab
     """
     keys = list(keys)
     if policy == FAIL:
-        first = errors.orderBy(*keys, "error").limit(1)
+        first = errors.limit(1)
         message = F.concat(F.lit("record "), F.concat_ws("/", *keys), F.lit(": "), F.col("error"))
         first.select(F.raise_error(message)).collect()
         return Routed(records, errors.limit(0), {})

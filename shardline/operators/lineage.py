@@ -27,8 +27,6 @@ TRIM_HORIZON = "TRIM_HORIZON"
 LATEST = "LATEST"
 LISTING_ID = ("stream_arn", "described_at", "shard_id")
 
-_MAX_ROUNDS = 70
-
 
 def distinct_listing(listing: DataFrame) -> DataFrame:
     """One row per (stream_arn, described_at, shard_id); repeated rows are copies and count once."""
@@ -66,7 +64,8 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
     Returns the graph columns, ``shard_id``, ``parent_shard_id``,
     ``listed_parent`` (the parent when it is listed in the same graph, else
     null), ``root_shard_id``, ``depth`` and ``ancestors`` (listed ancestors,
-    nearest first); the last three are null on or below a cycle.
+    nearest first); the last three are null on or below a cycle.  ``above``
+    holds the other shards met on the way up, cycle or not.
 
     Each round is one left self-join: an unfinished shard takes over its
     pointer's pointer, distance and path segment.  The number of rounds follows
@@ -95,7 +94,7 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
     # floor(log2(n)) + 2 rounds settle every shard of a graph of n shards.
     state = cut_lineage(state)
     largest = state.agg(F.max("_n")).first()[0] or 0
-    rounds = min(_MAX_ROUNDS, max(1, int(largest).bit_length() + 1))
+    rounds = max(1, int(largest).bit_length() + 1)
     done_rounds = 0
     while done_rounds < rounds:
         for _ in range(min(rounds_per_cut, rounds - done_rounds)):
@@ -117,7 +116,6 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
             lost = ~F.col("_done") & (F.col("_dist") > F.col("_n"))
             state = (nxt.withColumn("_cyc", F.col("_cyc") | lost)
                      .withColumn("_root", F.when(lost, None).otherwise(F.col("_root")))
-                     .withColumn("_seg", F.when(F.col("_cyc"), None).otherwise(F.col("_seg")))
                      .withColumn("_done", F.col("_done") | lost))
         state = cut_lineage(state)
     # A shard marked as lost points at an ancestor further away than the graph
@@ -130,18 +128,18 @@ def shard_lineage(nodes: DataFrame, graph_cols: Sequence[str] = ("stream_arn",),
         F.when(~F.col("_cyc"), F.col("_root")).alias("root_shard_id"),
         F.when(~F.col("_cyc"), F.col("_dist")).cast("int").alias("depth"),
         F.when(~F.col("_cyc"), F.col("_seg")).alias("ancestors"),
+        F.array_remove(F.array_distinct("_seg"), F.col("shard_id")).alias("above"),
         F.coalesce(F.col("on_cycle"), F.lit(False)).alias("on_cycle")))
 
 
 def shard_closure(lineage: DataFrame, graph_cols: Sequence[str] = ("stream_arn",)) -> DataFrame:
-    """All (shard, listed ancestor, distance) pairs of shards that reach a root.
+    """All (shard, listed ancestor, distance) pairs, also for shards on or below a cycle.
 
     ``lineage`` is the output of :func:`shard_lineage`; the pairs are its
     ancestor paths exploded, so their number is the sum of the depths.
     """
     g = list(graph_cols)
-    return (lineage.where(F.col("depth").isNotNull())
-            .select(*g, "shard_id", F.posexplode("ancestors").alias("_pos", "ancestor"))
+    return (lineage.select(*g, "shard_id", F.posexplode("above").alias("_pos", "ancestor"))
             .select(*g, "shard_id", "ancestor", (F.col("_pos") + 1).cast("int").alias("distance")))
 
 

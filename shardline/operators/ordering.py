@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardline.session import cut_lineage
 
 
 def _cols(cs) -> list[Column]:
@@ -37,14 +37,13 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     group_cols = list(group_cols)
     keys = _cols(group_cols) + _cols(order_cols)
     n = _partitions(df, num_partitions)
-    # Persisted so that the counts and the numbered rows read one physical plan:
-    # range bounds are sampled per exchange, and two exchanges could split rows
-    # differently.  A lost block is recomputed from that same plan and bounds.
-    spread = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written to the checkpoint folder so that the counts and the numbered rows see
+    # the same partitions: range bounds are sampled per exchange, and two exchanges
+    # could split rows differently.  Nothing stays cached on executors.
+    spread = cut_lineage(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_idx", F.monotonically_increasing_id()))
     stats = spread.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

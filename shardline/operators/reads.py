@@ -29,7 +29,7 @@ def listed_shards(listing: DataFrame) -> DataFrame:
     """Each stream's latest listing with bounds, lineage depth and root."""
     latest = with_bounds(latest_listing(listing))
     lin = shard_lineage(latest).select("stream_arn", "shard_id", "listed_parent", "root_shard_id", "depth",
-                                       "ancestors")
+                                       "ancestors", "above")
     return latest.join(lin, on=["stream_arn", "shard_id"], how="inner")
 
 

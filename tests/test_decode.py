@@ -216,3 +216,24 @@ def test_base64_binary(spark):
     df = spark.createDataFrame([("AQI=",), ("not base64!",)], "b string")
     got = [r["v"] for r in df.select(decode_base64("b").alias("v")).collect()]
     assert got[0] == base64.b64decode("AQI=") and got[1] is None
+
+
+def test_exponents_beyond_any_range_are_reported(spark):
+    texts = ["1E99999999999999999999", "-1e-99999999999999999999", "0E99999999999999999999", "12E1"]
+    shape = number_shape("t")
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(number_error(shape)).collect()
+    assert [row[0] for row in found] == ["out_of_range", "out_of_range", None, None]
+
+
+def test_payload_text_keeps_line_separators_and_nulls(spark):
+    from shardline.functions.values import payload_json
+    texts = ['{"S":"a b\u0085c"}', '{"NULL":null}', '{"NULL":true}', '{"M ":{"a":1}}']
+    found = [row[0] for row in spark.createDataFrame([(t,) for t in texts], "t string").select(payload_json("t")).collect()]
+    assert [json.loads(text) for text in found] == ["a b\u0085c", None, True, {"a": 1}]
+
+
+def test_an_image_is_one_object_and_nothing_else(spark):
+    from shardline.functions.values import image_map
+    texts = ['{"a":{"S":"x"}}', ' {"a":{"S":"x"}} ', '{"a":{"S":"x"}} junk', '{"a":{"S":"x"}},{}', '[{}]', "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(image_map("t").isNotNull()).collect()
+    assert [row[0] for row in found] == [True, True, False, False, False, False, False]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shardline.operators.reads import single_pass
+from shardline.operators.reads import listed_shards, select_shards, single_pass
 from shardline.plans import reads
 
 SEQ = re.compile(r"\A[0-9]{1,40}\Z")
@@ -141,3 +141,16 @@ def test_reader_fixture_single_pass_reads_six_records_in_lineage_order(spark):
 def test_reader_fixture_latest_reads_nothing(spark):
     listing, recs = _fixture(spark)
     assert single_pass(recs, listing, "LATEST").rows.count() == 0
+
+
+def test_a_read_below_a_parent_cycle_follows_the_children(spark):
+    """X and Y name each other as parent; R hangs below them, and U below R."""
+    rows = [("X", "Y", "1", "4"), ("Y", "X", "5", "9"), ("R", "X", "10", "19"), ("U", "R", "20", None), ("A", None, "30", None)]
+    listing = spark.createDataFrame([("s", i, *row) for i, row in enumerate(rows)],
+                                    "stream_arn string, listing_pos bigint, shard_id string, parent_shard_id string, "
+                                    "starting_sequence_number string, ending_sequence_number string").withColumn("described_at", F.lit("2026-12-01").cast("timestamp"))
+    shards = listed_shards(listing)
+    taken = lambda number: {r.shard_id: r.rule for r in select_shards(shards, "AT_SEQUENCE_NUMBER", number).collect()}
+    assert taken("12") == {"R": "at", "U": "all"}
+    assert taken("6") == {"Y": "at", "X": "all", "R": "all", "U": "all"}
+    assert {r.shard_id for r in select_shards(shards, "TRIM_HORIZON").collect()} == {"A"}
