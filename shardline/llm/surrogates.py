@@ -14,6 +14,9 @@ Only documents that hold personal data are shuffled; the others pass by.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ _PATTERNS = {
     "phone": r"(?<!\d)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "key": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?:token|secret|key|password)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_-]{16,}+",
+    "key": r"\bAKIA[0-9A-Z]{16}\b|(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})(?<=(?:token|secret|key|password)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_-]{16,}+",
     "name": rf"\b(?:{_TITLES['m']}|{_TITLES['f']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "(?:" + "|".join(_PATTERNS.values()) + ")"
@@ -39,6 +42,12 @@ _SYLLABLES = {"latin": ("ba be bo da de do fa fe fi ga ka ke ko la le li lo ma m
               "cyrillic": ("ба бе бо да де до фа фе фи га ка ке ко ла ле ли ло ма ме ми мо на не ни но ра ре ри ро са та ва", "н", "на")}
 
 
+def _may_hold(text: Column) -> Column:
+    """A quick test that most texts fail: every type has a digit, an @, a key's sign or a title."""
+    signs = [F.contains(text, F.lit(sign)) for sign in dict.fromkeys([*_TITLES["m"].split("|"), *_TITLES["f"].split("|"), "token", "secret", "key", "password"])]
+    return reduce(or_, signs, text.rlike("[0-9@]"))
+
+
 def _kind(entity: Column) -> Column:
     found = F.lit("name")
     for name, pattern in reversed(list(_PATTERNS.items())[:-1]):
@@ -133,7 +142,7 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """
     text = F.col("row").getField("text")
     mentions = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    holds = F.coalesce(text.rlike(ENTITY), F.lit(False))
+    holds = F.coalesce(_may_hold(text) & text.rlike(ENTITY), F.lit(False))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     within = rows.where(holds).withColumn("text_key", F.sha2(text, 256))
     found = cut_lineage(within.select("text_key", F.explode(F.array_distinct(mentions)).alias("entity")).distinct())
