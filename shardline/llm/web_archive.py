@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.session import scratch_path
+from shardline.session import cut_lineage, scratch_path
 from shardline.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 16
@@ -35,9 +35,13 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of binary data in upper-case base32: four letters for every five hex digits."""
-    digits = F.sha1(data)
-    groups = [F.conv(F.substring(digits, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8)]
-    return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(group, shift).bitwiseAND(31) + 1, F.lit(1)) for group in groups for shift in (15, 10, 5, 0)])
+
+    def letters(digits: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(1), F.lit(36), F.lit(5)), lambda at: F.conv(F.substring(digits, at, F.lit(5)), 16, 10).cast("int"))
+        return F.array_join(F.transform(groups, lambda group: F.concat(*[
+            F.substring(F.lit(_BASE32), F.shiftright(group, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)])), "")
+
+    return F.transform(F.array(F.sha1(data)), letters)[0]  # a lambda's argument is computed once
 
 
 def _record_id(page_id: Column) -> Column:
@@ -58,8 +62,8 @@ def _chunks(html: Column) -> Column:
 
 def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """page_id and refers_to of pages whose payload, of at least `least_bytes`, an earlier page has."""
-    payloads = pages.select("page_id", base32_sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("bytes")) \
-        .where(F.col("bytes") >= least_bytes)
+    html = F.coalesce("html", F.lit(""))
+    payloads = cut_lineage(pages.where(F.octet_length(html) >= least_bytes).select("page_id", F.sha1(html.cast("binary")).alias("digest")))
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last > refers_to")
     return payloads.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
