@@ -20,11 +20,11 @@ POSITION_ID = ("stream_arn", "shard_id", "sequence_number")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-               count_col: str | None = None) -> DataFrame:
+               count_col: str | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """One row per ``keys``: the row that is least by ``order`` (then by all other columns).
 
     Column order of the input is kept; ``count_col`` adds the number of input
-    rows per key.
+    rows per key, and ``also`` further named aggregates.
     """
     keys = list(keys)
     order = [c for c in order if c not in keys]
@@ -33,11 +33,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     aggs = [F.min(packed).alias("_first")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    out = df.groupBy(*keys).agg(*aggs)
+    out = df.groupBy(*keys).agg(*aggs, *also)
     cols = [F.col(c) if c in keys else F.col("_first." + c).alias(c) for c in df.columns]
     if count_col:
         cols.append(F.col(count_col))
-    return out.select(*cols)
+    return out.select(*cols, *[c for c in out.columns if c not in (*keys, "_first", count_col)])
 
 
 def first_landing(records: DataFrame, count_col: str | None = None) -> DataFrame:

@@ -35,27 +35,32 @@ OUTPUT_COLUMNS = ["stream_arn", "shard_id", "sequence_number", "event_id", "even
 
 def latest_selection(position: str, number: str | None):
     """Selection over the newest listing call per stream (a continuous read from a checkpoint)."""
-    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         shards = listed_shards(listing)
         chosen = select_shards(shards, position, number).join(
             shards.select("stream_arn", "shard_id", "is_open"), on=["stream_arn", "shard_id"])
-        return chosen, shard_closure(shards)
+        settled = shards
+        if number is not None:
+            # A shard may be listed before the parent that links it to the matched shard.  Only one
+            # that ended below the number can't become a descendant.
+            settled = shards.where(F.col("end_key") < number.rjust(40, "0"))
+        return chosen, shard_closure(shards), settled.select("stream_arn", "shard_id").union(chosen.select("stream_arn", "shard_id")).distinct()
     return select
 
 
 def any_call_selection():
     """Selection of every shard reachable from a root in some listing call, each taken once."""
-    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         rows = listing.dropDuplicates(["stream_arn", "described_at", "shard_id"])
         per_call = shard_lineage(rows, graph_cols=["stream_arn", "described_at"]).where(F.col("depth").isNotNull())
         first = per_call.groupBy("stream_arn", "shard_id").agg(F.min("described_at").alias("first_listed_at"))
         shards = with_bounds(shards_over_all_calls(listing))
-        lin = shard_lineage(shards).select("stream_arn", "shard_id", "depth", "ancestors")
+        lin = shard_lineage(shards).select("stream_arn", "shard_id", "depth", "ancestors", "above")
         chosen = (first.join(shards.select("stream_arn", "shard_id", "start_key", "listing_pos", "is_open"),
                              on=["stream_arn", "shard_id"])
                   .join(lin.select("stream_arn", "shard_id", "depth"), on=["stream_arn", "shard_id"])
                   .withColumn("rule", F.lit("all")).withColumn("bound_key", F.lit(None).cast("string")))
-        return chosen, shard_closure(lin)
+        return chosen, shard_closure(lin), listing.select("stream_arn", "shard_id").distinct()
     return select
 
 
@@ -96,10 +101,10 @@ class ContinuousReader:
             pool = pool.join(done.select(*POS), on=POS, how="left_anti")
         pool = pool.cache()
 
-        chosen, closure, known = self._selection()
+        chosen, closure, settled = self._selection()
         listed = chosen.select("stream_arn", "shard_id")
         in_chosen = apply_rule(pool.join(chosen.drop("is_open"), on=["stream_arn", "shard_id"], how="inner"))
-        unlisted = pool.join(known, on=["stream_arn", "shard_id"], how="left_anti")
+        unsettled = pool.join(settled, on=["stream_arn", "shard_id"], how="left_anti")
         if flush:
             blocked = chosen.limit(0).select("stream_arn", "shard_id")
         else:
@@ -129,7 +134,7 @@ class ContinuousReader:
         ordered = number_rows(released, ["stream_arn"], replay_order(), out="batch_pos")
         self.delivered.write(ordered.select(*ROW_COLUMNS, "batch_pos", F.lit(batch_id).alias("batch_id")),
                              batch_id)
-        self.held.write(waiting.unionByName(unlisted.select(*ROW_COLUMNS)), batch_id)
+        self.held.write(waiting.unionByName(unsettled.select(*ROW_COLUMNS)), batch_id)
         delivered = self.delivered.read_all(before=batch_id + 1)
         self.progress.write(delivered.groupBy("stream_arn", "shard_id").agg(
             F.count(F.lit(1)).alias("n_records"),
@@ -139,7 +144,7 @@ class ContinuousReader:
         del spark
 
     def _selection(self):
-        """Selected shards, their closure and all listed shards, recomputed only when the listing changes.
+        """Selected shards, their closure and the shards whose part in the read is settled, recomputed only when the listing changes.
 
         The listing is re-read every trigger; its fingerprint (row count and
         newest call) is one small aggregate, and lineage is rebuilt only when a
@@ -150,9 +155,7 @@ class ContinuousReader:
         if getattr(self, "_sel_key", None) != key:
             for df in getattr(self, "_sel", ()):
                 df.unpersist()
-            chosen, closure = self.selection(listing)
-            known = listing.select("stream_arn", "shard_id").distinct()
-            self._sel = tuple(d.persist() for d in (chosen, closure, known))
+            self._sel = tuple(d.persist() for d in self.selection(listing))
             self._sel_key = key
         return self._sel
 

@@ -1,6 +1,7 @@
 """Paged live source, error policies, resuming from progress and idempotent merges."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,31 @@ def test_dedupe_merge_rerun_changes_nothing(spark, data_root):
     once = record_jobs.merge_deduplicated(spark, recs, root).collect()
     twice = record_jobs.merge_deduplicated(spark, recs, root).collect()
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
+
+
+def test_a_record_landing_again_later_keeps_its_first_landing(spark):
+    columns = record_jobs.DEDUPED_COLUMNS
+    def landing(*days):
+        rows = [tuple({"event_id": "e", "fetched_at": f"2026-12-{day:02d}"}.get(c, "1") for c in columns) for day in days]
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    root = scratch_path(spark, "landing-again")
+    for batch in (landing(1, 1), landing(9), landing(9)):
+        merged = record_jobs.merge_deduplicated(spark, batch, root)
+        found = merged.select("fetched_at", "n_copies").collect()
+    assert [tuple(row) for row in found] == [("2026-12-01", 3)]
+
+
+def test_a_shard_listed_before_its_parent_loses_no_records(spark, tmp_path):
+    """P hangs below B, which a later listing call adds; the read starts inside B."""
+    from shardline.streaming.reader import ContinuousReader, latest_selection
+    schema = ("stream_arn string, described_at timestamp, listing_pos bigint, shard_id string, parent_shard_id string, "
+              "starting_sequence_number string, ending_sequence_number string")
+    day = lambda n: datetime(2026, 12, n)
+    calls = [("s", day(1), 1, "P", "B", "21", None)]
+    reader = ContinuousReader(spark, lambda: spark.createDataFrame(calls, schema), str(tmp_path), latest_selection("AT_SEQUENCE_NUMBER", "15"))
+    batch = lambda *rows: spark.createDataFrame([("s", shard, f"e{number}", "INSERT", number, "{}", None, None, day(1), day(1)) for shard, number in rows], reader._schema())
+    reader.process(batch(("P", "21"), ("P", "22")), 0)
+    calls += [("s", day(2), 1, "B", None, "10", "20"), ("s", day(2), 2, "P", "B", "21", None)]
+    reader.process(batch(("B", "14"), ("B", "16"), ("P", "23")), 1)
+    reader.flush()
+    assert sorted(row.sequence_number for row in reader.result().collect()) == ["16", "21", "22", "23"]
