@@ -40,6 +40,19 @@ def shard_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"), F.sum("size_bytes").cast("bigint").alias("total_bytes"))
 
 
+def shard_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stream, the share of records in its busiest shard and in its busiest shard hour, to size splits."""
+    hours = shard_throughput(spark, base_dir)
+    shards = hours.groupBy("stream_arn", "shard_id").agg(
+        F.sum("n_records").alias("n"), F.min(F.struct((-F.col("n_records")).alias("less"), "hour", "shard_id")).alias("peak"))
+    streams = shards.groupBy("stream_arn").agg(
+        F.sum("n").alias("n_records"), F.min(F.struct((-F.col("n")).alias("less"), "shard_id")).alias("busiest"), F.min("peak").alias("peak"))
+    return streams.select(
+        "stream_arn", "n_records", F.col("busiest.shard_id").alias("busiest_shard"), (-F.col("busiest.less") / F.col("n_records")).alias("shard_share"),
+        F.col("peak.shard_id").alias("peak_shard"), F.col("peak.hour").alias("peak_hour"), (-F.col("peak.less")).alias("peak_records"),
+        (-F.col("peak.less") / F.col("n_records")).alias("peak_share"))
+
+
 def hot_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most changed items of each stream."""
     recs = _records(Tables(spark, base_dir)).withColumn("item_key", canonical_json("keys"))
@@ -87,6 +100,16 @@ SELECT t.table_name, CAST(timezone('UTC', f.approximate_creation_time) AS DATE)
 FROM f JOIN t USING (stream_arn) GROUP BY 1, 2
 """
 
+SHARD_SKEW_SQL = _FIRST_LANDING + """,
+h AS (SELECT stream_arn, shard_id, date_trunc('hour', timezone('UTC', approximate_creation_time)) AS hour, count(*) AS n FROM f GROUP BY 1, 2, 3),
+s AS (SELECT stream_arn, shard_id, sum(n) AS n FROM h GROUP BY 1, 2),
+b AS (SELECT *, sum(n) OVER (PARTITION BY stream_arn) AS total, row_number() OVER (PARTITION BY stream_arn ORDER BY n DESC, shard_id) AS k FROM s),
+p AS (SELECT *, row_number() OVER (PARTITION BY stream_arn ORDER BY n DESC, hour, shard_id) AS k FROM h)
+SELECT b.stream_arn, CAST(b.total AS BIGINT) AS n_records, b.shard_id AS busiest_shard, b.n / b.total AS shard_share,
+       p.shard_id AS peak_shard, p.hour AS peak_hour, p.n AS peak_records, p.n / b.total AS peak_share
+FROM b JOIN p USING (stream_arn) WHERE b.k = 1 AND p.k = 1
+"""
+
 HOURLY_SHARD_THROUGHPUT_SQL = _FIRST_LANDING + """
 SELECT stream_arn, shard_id, date_trunc('hour', timezone('UTC', approximate_creation_time)) AS hour,
        count(*) AS n_records, sum(size_bytes) AS total_bytes
