@@ -22,7 +22,7 @@ import sentencepiece
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 150_000  # in each of two generations
 LONGEST_REMEMBERED = 64
 
 
@@ -69,14 +69,36 @@ def word_pattern(pieces: Iterable[str]) -> str:
     return f"{SPACE}*{rest}|{SPACE}+" + "|\n" * bool(alone)
 
 
+class Memory:
+    """Results by word. When full, only words asked for since the last time are sure to stay."""
+
+    def __init__(self) -> None:
+        self.young: dict = {}
+        self.old: dict = {}
+
+    def get(self, word: str):
+        found = self.young.get(word)
+        if found is None:
+            found = self.old.get(word)
+            if found is not None:
+                self.keep(word, found)
+        return found
+
+    def keep(self, word: str, result) -> None:
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self.young) >= REMEMBERED_WORDS:
+                self.young, self.old = {}, self.young
+            self.young[word] = result
+
+
 @dataclass
 class Segmenter:
-    """Segments texts with one vocabulary; keeps the results of up to REMEMBERED_WORDS words."""
+    """Segments texts with one vocabulary, and remembers the words it met lately."""
 
     vocabulary: Vocabulary
     best: int = 1
-    known: dict = field(default_factory=dict)
-    counted: dict = field(default_factory=dict)
+    known: Memory = field(default_factory=Memory)
+    counted: Memory = field(default_factory=Memory)
 
     def __post_init__(self) -> None:
         self.automaton = ahocorasick.Automaton()
@@ -118,13 +140,10 @@ class Segmenter:
     def count(self, text: str) -> int:
         total, counted = 0, self.counted
         for word in self.split(text):
-            n = counted.get(word)
+            n = counted.young.get(word) or counted.get(word)
             if n is None:
                 n = self.count_word(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(counted) >= REMEMBERED_WORDS:
-                        counted.clear()
-                    counted[word] = n
+                counted.keep(word, n)
             total += n
         return total
 
@@ -150,21 +169,22 @@ class Segmenter:
         pieces start earlier comes first.
         """
         score, ends = self.lattice(word)
-        agenda = [(-score[-1], (), 0.0, ())]
-        found = []
+        agenda: list[tuple] = [(-score[-1], 0, len(word), 0.0, None)]
+        found, turn = [], 0
         while agenda and len(found) < self.best:
-            estimate, starts, after, ids = heapq.heappop(agenda)
-            at = starts[-1] if starts else len(word)
+            estimate, _, at, after, path = heapq.heappop(agenda)
             if at == 0:
-                found.append((-estimate, self.ids(word, starts, ids)))
+                found.append((-estimate, self.ids(word, path)))
                 continue
-            for start, weight, i in ends[at]:
-                heapq.heappush(agenda, (-(score[start] + weight + after), (*starts, start), weight + after, (*ids, i)))
+            for start, weight, i in reversed(ends[at]):
+                turn -= 1  # of equal estimates, the one pushed last comes first
+                heapq.heappush(agenda, (-(score[start] + weight + after), turn, start, weight + after, (start, i, path)))
         return found
 
-    def ids(self, word: str, starts: tuple[int, ...], ids: tuple[int, ...]) -> bytes:
+    def ids(self, word: str, path: tuple | None) -> bytes:
         out = array("i")
-        for start, i in zip(reversed(starts), reversed(ids), strict=True):
+        while path is not None:
+            start, i, path = path
             if i >= 0:
                 out.append(i)
             elif self.vocabulary.byte_ids:
@@ -184,13 +204,10 @@ class Segmenter:
         worst = float("inf")
         words = self.split(text)
         for at, word in enumerate(words):
-            paths = known.get(word)
+            paths = known.young.get(word) or known.get(word)
             if paths is None:
                 paths = self.paths(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = paths
+                known.keep(word, paths)
             total += paths[0][0]
             first.append(paths[0][1])
             if len(paths) > 1 and paths[0][0] - paths[1][0] < worst:
