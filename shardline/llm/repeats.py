@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardline.llm.words import NULL_KEY, key_column, mix, powers, slices
-from shardline.session import cut_lineage
+from shardline.session import scratch_path
 from shardline.sources.tables import read_table
 
 LENGTH = 200
@@ -158,15 +158,16 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = F
     `docs` has doc_id, text and text_key, a hash of the text. With `keep_first`, only strings that occurred
     before count, in the order of doc_id and position.
     """
-    kind = Window.partitionBy("anchor", "kind")
-    found = cut_lineage(stretch_table(docs, length)
-                        .withColumn("copies", F.count("*").over(kind)).withColumn("turn", F.row_number().over(kind.orderBy(*_KEY, "first")))
-                        .withColumn("kinds", F.sum(F.when(F.col("turn") == 1, 1)).over(Window.partitionBy("anchor")))
-                        .where("copies > 1 or kinds > 1"))
+    spark, kind, path = docs.sparkSession, Window.partitionBy("anchor", "kind"), scratch_path(docs.sparkSession, "stretches")
+    stretch_table(docs, length).repartition("anchor") \
+        .withColumn("copies", F.count("*").over(kind)).withColumn("turn", F.row_number().over(kind.orderBy(*_KEY, "first"))) \
+        .withColumn("kinds", F.sum(F.when(F.col("turn") == 1, 1)).over(Window.partitionBy("anchor"))) \
+        .where("copies > 1 or kinds > 1").drop("kind").write.parquet(path)
+    found = spark.read.parquet(path)
     whole = found.where("copies > 1 and turn > 1" if keep_first else "copies > 1").select(*_KEY, "first", "last")
-    texts = cut_lineage(_cut_out(found.where(f"kinds > 1 and turn = 1 and kinds <= {MOST_KINDS}"), docs, length))
-    parts = max(1, texts.count() // PART_STRETCHES)
-    apart = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(
+    differing = found.where(f"kinds > 1 and turn = 1 and kinds <= {MOST_KINDS}")
+    parts = max(1, differing.count() // PART_STRETCHES)
+    apart = _cut_out(differing, docs, length).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(
         lambda rows: _repeated_in_part(rows, length, keep_first), "doc_id long, text_key long, first long, last long")
     result = whole.union(apart)
     crowded = found.where(f"kinds > {MOST_KINDS}")
