@@ -26,13 +26,14 @@ from shardline.sources.tables import read_table
 DEFAULT_KEY = "change me"
 
 _TITLES = {"m": "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н", "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа"}
+_KEY_WORDS = ("token", "secret", "key", "password")  # in any case
 _PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z0-9-]{2,63}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<!\d)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "key": r"\bAKIA[0-9A-Z]{16}\b|(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})(?<=(?:token|secret|key|password)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_-]{16,}+",
+    "key": rf"\bAKIA[0-9A-Z]{{16}}\b|(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{{16}})(?<=(?i:{'|'.join(_KEY_WORDS)})[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?)[A-Za-z0-9_-]{{16,}}+",
     "name": rf"\b(?:{_TITLES['m']}|{_TITLES['f']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "(?:" + "|".join(_PATTERNS.values()) + ")"
@@ -44,8 +45,9 @@ _SYLLABLES = {"latin": ("ba be bo da de do fa fe fi ga ka ke ko la le li lo ma m
 
 def _may_hold(text: Column) -> Column:
     """A quick test that most texts fail: every type has a digit, an @, a key's sign or a title."""
-    signs = [F.contains(text, F.lit(sign)) for sign in dict.fromkeys([*_TITLES["m"].split("|"), *_TITLES["f"].split("|"), "token", "secret", "key", "password"])]
-    return reduce(or_, signs, text.rlike("[0-9@]"))
+    signs = [F.contains(text, F.lit(sign)) for sign in dict.fromkeys([*_TITLES["m"].split("|"), *_TITLES["f"].split("|"), "AKIA"])]
+    words = [F.contains(F.lower(text), F.lit(word)) for word in _KEY_WORDS]
+    return reduce(or_, [*signs, *words], text.rlike("[0-9@]"))
 
 
 def _kind(entity: Column) -> Column:
