@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardline.llm.components import connected_components
-from shardline.llm.words import byte_class, mix, shingles_of, slices, words_of
+from shardline.llm.words import NULL_KEY, byte_class, mix, shingles_of, slices, words_of
 from shardline.session import cut_lineage, scratch_path
 from shardline.sources.tables import read_table
 
@@ -73,13 +73,20 @@ def set_table(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "doc_id long, n long, d1 long, d2 long")
 
 
+def _with_key(rows: DataFrame, differing: DataFrame) -> DataFrame:
+    """`rows` with a key for their sets: the doc_id, or null where its rows differ and the set's d1 has to tell them apart."""
+    return rows.join(differing, "doc_id", "left").withColumn("key", F.when(F.col("differs").isNull(), F.nullif("doc_id", F.lit(NULL_KEY)))).drop("differs")
+
+
 def ngram_table(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """ngram (48 bits of its hash) and doc_id; of documents with equal sets, a task passes on the first."""
+    """ngram (48 bits of its hash) and key, for a null one the set's d1; of documents with equal sets, a task passes on the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for keys, _, doc, value in _sets(batches, words):
-            digests = list(zip(*(d.tolist() for d in _set_digests(doc, value, len(keys))), strict=True))
+            d1, d2 = _set_digests(doc, value, len(keys))
+            keys = np.where(keys == NULL_KEY, d1, keys)
+            digests = list(zip(d1.tolist(), d2.tolist(), strict=True))
             fresh = np.zeros(len(keys), dtype=bool)
             for at, digest in enumerate(digests):
                 fresh[at] = digest not in seen
@@ -87,19 +94,21 @@ def ngram_table(docs: DataFrame, words: int = WORDS) -> DataFrame:
             if len(seen) > 1_000_000:
                 seen.clear()
             taken = fresh[doc]
-            yield pa.record_batch({"ngram": pa.array((value[taken] >> np.uint64(64 - _HASH_BITS)).view(np.int64)), "doc_id": pa.array(keys[doc[taken]], pa.int64())})
+            yield pa.record_batch({"ngram": pa.array((value[taken] >> np.uint64(64 - _HASH_BITS)).view(np.int64)), "key": pa.array(keys[doc[taken]], pa.int64())})
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "ngram long, doc_id long")
+    return docs.select(F.col("key").alias("doc_id"), "text").mapInArrow(run, "ngram long, key long")
 
 
 def candidates(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Documents that could link to another: node, n, shared n-grams rarest first, and how many belong to the prefix."""
+    """Sets that could link to another: node, n, d1, shared n-grams rarest first, and how many belong to the prefix."""
     counted = ngram_table(docs, words).withColumn("df", F.count("*").over(Window.partitionBy("ngram"))).where("df > 1")
     ranked = F.shiftleft(F.least("df", F.lit(_MOST_COUNTED)), _HASH_BITS).bitwiseOR(F.col("ngram"))
-    shared = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked)).alias("ngrams"))
+    # A row that occurs in several tasks has sent its n-grams from each.
+    shared = counted.groupBy("key").agg(F.sort_array(F.array_distinct(F.collect_list(ranked))).alias("ngrams"))
+    sets = members.where("n > 0").groupBy("key").agg(*[F.min(name).alias(name) for name in ("node", "n", "d1")])
     room = F.expr(f"n - cast(ceil(n * {percent} / 100) as long) + 1 - (n - size(ngrams))")
-    return shared.join(members.select("doc_id", "node", "n"), "doc_id").withColumn("prefix", room).where("prefix > 0") \
-        .groupBy("node", "n").agg(F.min_by(F.struct("ngrams", "prefix"), "doc_id").alias("s")).select("node", "n", "s.*")
+    return shared.join(sets, "key").withColumn("prefix", room).where("prefix > 0") \
+        .groupBy("node", "n", "d1").agg(F.min_by(F.struct("ngrams", "prefix"), "key").alias("s")).select("node", "n", "d1", "s.*")
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
@@ -161,8 +170,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     table = cut_lineage(set_table(docs, words))
     classes = table.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("node"))
-    members = cut_lineage(table.join(classes, ["n", "d1", "d2"], "left").select("doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
-    found = cut_lineage(candidates(docs, members, words, percent))
+    # Written first, so that Spark knows their size and sends them to the documents if they are few.
+    path = scratch_path(docs.sparkSession, "differing-rows")
+    table.groupBy("doc_id").agg(F.min("d1").alias("least"), F.max("d1").alias("most")).where("least <> most").select("doc_id", F.lit(True).alias("differs")).write.parquet(path)
+    differing = docs.sparkSession.read.parquet(path)
+    members = cut_lineage(_with_key(table.join(classes, ["n", "d1", "d2"], "left"), differing)
+                          .select("doc_id", "n", "d1", F.coalesce("key", "d1").alias("key"), F.coalesce("node", "doc_id").alias("node")))
+    found = cut_lineage(candidates(_with_key(docs.select("doc_id", "text").where("doc_id is not null"), differing), members, words, percent))
 
     same = Window.partitionBy("ngram").orderBy("n", "node")
     chained = found.select("node", "n", F.explode(F.slice("ngrams", F.lit(1), F.col("prefix").cast("int"))).alias("ngram")) \
@@ -172,11 +186,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     sized = found.join(groups, "node")
     blocks = sized.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum(F.size("ngrams")) / BLOCK_NGRAMS)).alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    mine = F.pmod(F.xxhash64("node", "d1"), F.col("blocks"))
     dealt = sized.join(blocks, "root").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("node", "n", "ngrams", "prefix", "root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
     links = dealt.groupBy("root", "i", "j").applyInArrow(lambda rows: _linked(rows, percent), "a long, b long")
-    repeated = members.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("a")).where("a <> b").select("a", "b")
+    repeated = members.join(differing, "doc_id", "left_semi").select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("doc_id")).alias("b")).where("a <> b")
     joined = connected_components(links.union(repeated))
     return members.join(joined, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "node").alias("component_id"))
 

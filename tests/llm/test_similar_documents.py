@@ -14,18 +14,18 @@ DOCS = "doc_id long, text string, n long"
 
 
 def groups_by_brute_force(rows):
-    sets = {}
+    sets = []
     for key, text, *_ in rows:
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets[key] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    group = {key: key for key in sets}
-    for a in sorted(sets):
-        for b in sorted(sets):
-            both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 80 * len(sets[a] | sets[b]):
+        sets.append((key, {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()))
+    group = {key: key for key, _ in sets}
+    for a, mine in sets:
+        for b, other in sets:
+            both = len(mine & other)
+            if a < b and both and 100 * both >= 80 * len(mine | other):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {key: new if root == old else root for key, root in group.items()}
-    return {(key, len(sets[key]), group[key]) for key in sets}
+    return {(key, len(mine), group[key]) for key, mine in sets}
 
 
 def edited(draw, words, edits):
@@ -62,6 +62,21 @@ def test_groups_larger_than_a_block_are_compared_whole(spark, texts, monkeypatch
     assert as_set(ngram_join.similar_documents(spark.createDataFrame(texts, DOCS))) == groups_by_brute_force(texts)
 
 
+def test_repeated_rows_and_differing_rows_of_one_id(spark, texts):
+    words = [f"v{k}" for k in range(90)]
+    halves = [(300, " ".join(words[:60]), 1), (301, " ".join(words[30:]), 1)]
+    # One id with texts of three groups, one with two unlike texts and none, and the least possible id.
+    differing = [(200, texts[30][1], 1), (200, texts[55][1], 1), (200, texts[80][1], 1), (0, " ".join(words[::-1]), 1), (302, " ".join(words[::-1]), 1),
+                 (303, " ".join(words[::2]), 1), (303, " ".join(words[1::2]), 1), (303, None, 1), (-2**63, " ".join(words[::3]), 1), (304, " ".join(words[::3]), 1)]
+    rows = [*texts, *halves, *differing]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = ngram_join.similar_documents(docs.union(docs))
+    expected = groups_by_brute_force(rows)
+    assert {(300, 56, 300), (301, 56, 301)} < expected
+    assert as_set(found) == expected
+    assert found.count() == 2 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = spark.createDataFrame([*texts, (None, "no key", 1)], DOCS)
     kept = [row.doc_id for row in ngram_join.keep_one_of_each(spark, docs, "").collect()]
