@@ -21,6 +21,7 @@ from shardline.session import cut_lineage
 from shardline.sources.tables import read_table
 
 BUCKETS = 1 << 16
+TRUSTED_SAMPLE = 100_000
 PRIOR = 4.0  # occurrences that pull a bucket's ratio towards 1
 THRESHOLD = -0.1
 LEAST_WORDS = 50
@@ -56,11 +57,12 @@ def _bucket(*hashes: Column) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, how much likelier a trusted document holds it than any document, as a logarithm.
 
-    All documents count. `trusted` names the trusted ones by doc_id; null ids name none. Without trusted
-    documents, all weights are 0.
+    All documents count. `trusted` names the trusted ones by doc_id; null ids name none. Of more than
+    TRUSTED_SAMPLE, those with the lowest hashes speak for all, so that their ids fit into every task and no text is
+    shuffled. Without trusted documents, all weights are 0.
     """
-    known = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    grams = docs.select("doc_id", "text").join(known, "doc_id", "left") \
+    known = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE).withColumn("trusted", F.lit(1))
+    grams = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left") \
         .select("trusted", words_of(F.col("text")).alias("words")) \
         .select("trusted", F.explode(F.arrays_zip("words", _after(F.col("words"), 1).alias("following"))).alias("at")) \
         .select("trusted", F.xxhash64("at.words").alias("word"), F.when(F.col("at.following").isNotNull(), F.xxhash64("at.following")).alias("following")) \
