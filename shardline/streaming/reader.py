@@ -1,202 +1,199 @@
 """Continuous reads of a landed log as a stream, parents before children.
 
-Every micro-batch re-reads the shard listing, adds the batch's records to
-the rows held back so far, and releases the rows of each selected shard whose
-selected ancestors are all closed and drained.  A closed parent counts as
-drained once the stream's fetch clock (the latest fetch seen) has passed the
-child's first creation time by the allowed lateness: every parent record was
-created before the child's first record and lands at most that late.  So a
-child is never released in an earlier batch than its parent, and a shard's
-rows are released in sequence order.
-Rows of shards not listed yet stay held until a listing names them.  A final
-flush after a bounded run releases what the last listing still holds back.
+Records and shard listings may both arrive as streams, read by one query: a listing call that comes between
+two batches of records counts from then on. Every micro-batch keeps what arrived, works out which selected
+shards may be read by now, and delivers their records: for a shard released before, those that are new; for
+one released now, all that have waited. Waiting records are written once, when they arrive.
+
+A shard may be read once all its selected ancestors are drained. How long a closed shard's records may still
+land can't be seen in the log. So a shard's descendants wait for the flush that ends a bounded run, or, given
+``allowed_lateness_seconds``, until the log's fetch clock has passed the first listing call that showed the
+shard closed by that much. Records of shards not listed yet wait until a listing names them.
+
+All state is written under the micro-batch's id, and a replayed batch overwrites what it wrote before. A flush
+has an id of its own between that of the last batch and the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.functions.sequence import seq_key
-from shardline.operators.lineage import shard_closure, shard_lineage, shards_over_all_calls, with_bounds
+from shardline.operators.lineage import distinct_listing, shard_closure, shard_lineage, shards_over_all_calls, with_bounds
 from shardline.operators.ordering import number_rows
-from shardline.operators.reads import apply_rule, listed_shards, replay_order, select_shards
+from shardline.operators.reads import listed_shards, replay_order, select_shards
 from shardline.operators.records import keep_first
+from shardline.session import cut_lineage
 from shardline.streaming.store import BatchStore
 
-POS = ["stream_arn", "shard_id", "sequence_number"]
-ROW_COLUMNS = ["stream_arn", "shard_id", "sequence_number", "seq_key", "event_id", "event_name", "keys",
-               "new_image", "old_image", "approximate_creation_time", "fetched_at"]
-OUTPUT_COLUMNS = ["stream_arn", "shard_id", "sequence_number", "event_id", "event_name", "keys", "new_image",
-                  "old_image"]
+SHARD = ["stream_arn", "shard_id"]
+POS = [*SHARD, "sequence_number"]
+OUTPUT_COLUMNS = [*POS, "event_id", "event_name", "keys", "new_image", "old_image"]
+ROW_COLUMNS = [*OUTPUT_COLUMNS, "seq_key", "fetched_at"]
+DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
+#: Given a listing: the selected shards with ``rule``, ``bound_key``, ``depth`` and ``start_key``, and the pairs
+#: (shard_id, ancestor) of its lineage.
+Selection = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
-def latest_selection(position: str, number: str | None):
-    """Selection over the newest listing call per stream (a continuous read from a checkpoint)."""
-    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+
+def latest_selection(position: str, number: str | None) -> Selection:
+    """Shards read from a checkpoint, by the newest listing call of each stream."""
+    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
         shards = listed_shards(listing)
-        chosen = select_shards(shards, position, number).join(
-            shards.select("stream_arn", "shard_id", "is_open"), on=["stream_arn", "shard_id"])
-        settled = shards
-        if number is not None:
-            # A shard may be listed before the parent that links it to the matched shard.  Only one
-            # that ended below the number can't become a descendant.
-            settled = shards.where(F.col("end_key") < number.rjust(40, "0"))
-        return chosen, shard_closure(shards), settled.select("stream_arn", "shard_id").union(chosen.select("stream_arn", "shard_id")).distinct()
+        return select_shards(shards, position, number), shard_closure(shards)
     return select
 
 
-def any_call_selection():
-    """Selection of every shard reachable from a root in some listing call, each taken once."""
-    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        rows = listing.dropDuplicates(["stream_arn", "described_at", "shard_id"])
-        per_call = shard_lineage(rows, graph_cols=["stream_arn", "described_at"]).where(F.col("depth").isNotNull())
-        first = per_call.groupBy("stream_arn", "shard_id").agg(F.min("described_at").alias("first_listed_at"))
-        shards = with_bounds(shards_over_all_calls(listing))
-        lin = shard_lineage(shards).select("stream_arn", "shard_id", "depth", "ancestors", "above")
-        chosen = (first.join(shards.select("stream_arn", "shard_id", "start_key", "listing_pos", "is_open"),
-                             on=["stream_arn", "shard_id"])
-                  .join(lin.select("stream_arn", "shard_id", "depth"), on=["stream_arn", "shard_id"])
-                  .withColumn("rule", F.lit("all")).withColumn("bound_key", F.lit(None).cast("string")))
-        return chosen, shard_closure(lin), listing.select("stream_arn", "shard_id").distinct()
+def _lineage_of_all_calls(listing: DataFrame) -> DataFrame:
+    shards = with_bounds(shards_over_all_calls(listing))
+    return shards.select(*SHARD, "start_key").join(shard_lineage(shards).select(*SHARD, "depth", "above"), SHARD)
+
+
+def any_call_selection() -> Selection:
+    """Every shard reachable from a root in some listing call, with ``first_listed_at``; each is read whole."""
+    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        per_call = shard_lineage(distinct_listing(listing), graph_cols=["stream_arn", "described_at"]).where(F.col("depth").isNotNull())
+        first = per_call.groupBy(*SHARD).agg(F.min("described_at").alias("first_listed_at"))
+        lineage = _lineage_of_all_calls(listing)
+        chosen = lineage.join(first, SHARD).withColumns({"rule": F.lit("all"), "bound_key": F.lit(None).cast("string")})
+        return chosen, shard_closure(lineage)
     return select
 
 
-class ContinuousReader:
-    """The ``foreachBatch`` step of a continuous read.
+def save_tips(spark: SparkSession, log: DataFrame, listing: DataFrame, path: str, start: Column | None = None) -> DataFrame:
+    """Where a read from LATEST starts: the open shards of each stream's last listing call, with their tips.
 
-    ``listing_loader`` returns the shard listing as of now; ``selection``
-    (from :func:`latest_selection` or :func:`any_call_selection`) picks shards
-    from it.  State lives under ``work_root``: ``delivered``, ``held`` and
-    ``progress``, each written per batch id.
+    ``log`` and ``listing`` are the tables as of now, or as of the timestamp ``start``. The tips are saved under
+    ``path`` at the first start; a later start returns them unchanged. A shard without records has a null tip.
     """
+    store = BatchStore(spark, path)
+    if not store.batches():
+        start = F.current_timestamp() if start is None else start
+        known = listing.where(F.col("described_at") <= start)
+        open_shards = known.join(known.groupBy("stream_arn").agg(F.max("described_at").alias("described_at")), ["stream_arn", "described_at"], "left_semi")
+        open_shards = with_bounds(distinct_listing(open_shards)).where("is_open").select(*SHARD)
+        tips = log.where(F.col("fetched_at") <= start).groupBy(*SHARD).agg(F.max(seq_key("sequence_number")).alias("tip"))
+        started = open_shards.join(tips, SHARD, "left").withColumn("is_start", F.lit(True))
+        skipped = known.select(*SHARD).distinct().join(open_shards, SHARD, "left_anti").withColumns({"tip": F.lit(None).cast("string"), "is_start": F.lit(False)})
+        store.write(started.unionByName(skipped), 0)
+    return store.latest()
+
+
+def tail_selection(tips: DataFrame) -> Selection:
+    """The starting shards after their tips, and all shards that no call had listed at the start, read whole."""
+    def select(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        lineage = _lineage_of_all_calls(listing)
+        chosen = lineage.join(tips, SHARD, "left").where(F.coalesce("is_start", F.lit(True))) \
+            .withColumns({"rule": F.when(F.col("tip").isNull(), "all").otherwise("after"), "bound_key": F.col("tip")}).drop("tip", "is_start")
+        return chosen, shard_closure(lineage)
+    return select
+
 
-    def __init__(self, spark: SparkSession, listing_loader: Callable[[], DataFrame], work_root: str,
-                 selection=None, allowed_lateness_seconds: int = 3 * 24 * 3600):
-        self.spark = spark
-        self.lateness = allowed_lateness_seconds
-        self.listing_loader = listing_loader
+class ContinuousReader:
+    """The ``foreachBatch`` step of a continuous read. Its state lies in folders below ``work_root``."""
+
+    def __init__(self, spark: SparkSession, work_root: str, selection: Selection | None = None,
+                 listing_loader: Callable[[], DataFrame] | None = None, allowed_lateness_seconds: int | None = None):
+        self.spark, self.lateness = spark, allowed_lateness_seconds
         self.selection = selection or latest_selection("TRIM_HORIZON", None)
-        root = work_root.rstrip("/")
-        self.delivered = BatchStore(spark, f"{root}/delivered")
-        self.held = BatchStore(spark, f"{root}/held")
-        self.progress = BatchStore(spark, f"{root}/progress")
-        self.rejected = BatchStore(spark, f"{root}/rejected")
+        self.stores = {name: BatchStore(spark, f"{work_root.rstrip('/')}/{name}") for name in
+                       ("listing", "arrived", "rejected", "released", "delivered", "progress")}
+        self.listing_loader = listing_loader or self.stores["listing"].read_all
+        self.selected: tuple | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
-
-    def process(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
-        spark = self.spark
+        """Take in a batch of records or, if it has the column ``listing``, of records and listing rows."""
+        turn = 2 * batch_id
+        if "listing" in batch.columns:
+            listed = batch.where(F.col("listing").isNotNull()).select("listing.*")
+            if not listed.isEmpty():
+                self.stores["listing"].write(listed, turn)
+            batch = batch.where(F.col("record").isNotNull()).select("record.*")
         rows = batch.withColumn("seq_key", seq_key("sequence_number"))
-        self.rejected.write(rows.where(F.col("seq_key").isNull()).drop("seq_key"), batch_id)
-        incoming = rows.where(F.col("seq_key").isNotNull()).select(*ROW_COLUMNS)
-        held = self.held.latest(before=batch_id)
-        pool = incoming if held is None else held.select(*ROW_COLUMNS).unionByName(incoming)
-        pool = keep_first(pool, POS, ("fetched_at", "event_id"))
-        done = self.delivered.read_all(before=batch_id)
-        if done is not None:
-            pool = pool.join(done.select(*POS), on=POS, how="left_anti")
-        pool = pool.cache()
-
-        chosen, closure, settled = self._selection()
-        listed = chosen.select("stream_arn", "shard_id")
-        in_chosen = apply_rule(pool.join(chosen.drop("is_open"), on=["stream_arn", "shard_id"], how="inner"))
-        unsettled = pool.join(settled, on=["stream_arn", "shard_id"], how="left_anti")
-        if flush:
-            blocked = chosen.limit(0).select("stream_arn", "shard_id")
-        else:
-            chosen_closure = (closure.join(listed, on=["stream_arn", "shard_id"], how="left_semi")
-                              .join(listed.withColumnRenamed("shard_id", "ancestor"), on=["stream_arn", "ancestor"],
-                                    how="left_semi"))
-            open_chosen = chosen.where(F.col("is_open")).select("stream_arn", F.col("shard_id").alias("ancestor"))
-            behind_open = (chosen_closure.join(open_chosen, on=["stream_arn", "ancestor"], how="left_semi")
-                           .select("stream_arn", "shard_id"))
-            seen = pool.select("stream_arn", "fetched_at")
-            if done is not None:
-                seen = seen.unionByName(done.select("stream_arn", "fetched_at"))
-            clock = seen.groupBy("stream_arn").agg(F.max("fetched_at").alias("_clock"))
-            first = pool.groupBy("stream_arn", "shard_id").agg(F.min("approximate_creation_time").alias("_first"))
-            started = (done.select("stream_arn", "shard_id").distinct() if done is not None
-                       else first.limit(0).select("stream_arn", "shard_id"))
-            too_early = (first.join(chosen_closure.select("stream_arn", "shard_id").distinct(),
-                                    on=["stream_arn", "shard_id"], how="left_semi")
-                         .join(started, on=["stream_arn", "shard_id"], how="left_anti")
-                         .join(clock, on="stream_arn")
-                         .where(F.col("_clock") < F.col("_first") + F.make_interval(
-                             secs=F.lit(self.lateness).cast("decimal(18,6)")))
-                         .select("stream_arn", "shard_id"))
-            blocked = behind_open.unionByName(too_early).distinct()
-        released = in_chosen.join(blocked, on=["stream_arn", "shard_id"], how="left_anti")
-        waiting = in_chosen.join(blocked, on=["stream_arn", "shard_id"], how="left_semi").select(*ROW_COLUMNS)
-        ordered = number_rows(released, ["stream_arn"], replay_order(), out="batch_pos")
-        self.delivered.write(ordered.select(*ROW_COLUMNS, "batch_pos", F.lit(batch_id).alias("batch_id")),
-                             batch_id)
-        self.held.write(waiting.unionByName(unsettled.select(*ROW_COLUMNS)), batch_id)
-        delivered = self.delivered.read_all(before=batch_id + 1)
-        self.progress.write(delivered.groupBy("stream_arn", "shard_id").agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.max(F.struct("seq_key", "sequence_number"))["sequence_number"].alias("last_sequence_number"),
-            F.max("batch_id").alias("last_batch_id")), batch_id)
-        pool.unpersist()
-        del spark
-
-    def _selection(self):
-        """Selected shards, their closure and the shards whose part in the read is settled, recomputed only when the listing changes.
-
-        The listing is re-read every trigger; its fingerprint (row count and
-        newest call) is one small aggregate, and lineage is rebuilt only when a
-        new call has arrived.
-        """
-        listing = self.listing_loader()
-        key = tuple(listing.agg(F.count(F.lit(1)), F.max("described_at")).first())
-        if getattr(self, "_sel_key", None) != key:
-            for df in getattr(self, "_sel", ()):
-                df.unpersist()
-            self._sel = tuple(d.persist() for d in self.selection(listing))
-            self._sel_key = key
-        return self._sel
+        self.stores["rejected"].write(rows.where("seq_key is null").drop("seq_key"), turn)
+        self.stores["arrived"].write(rows.where("seq_key is not null").select(*ROW_COLUMNS), turn)
+        self.deliver(turn, at_end=False)
 
     def flush(self) -> None:
-        """Release everything the current listing selects (after a bounded run has consumed its source)."""
-        ids = self.delivered.batches() + self.held.batches()
-        next_id = (max(ids) + 1) if ids else 0
-        empty = self.spark.createDataFrame([], self._schema())
-        self.process(empty, next_id, flush=True)
-
-    def _schema(self) -> str:
-        return ("stream_arn string, shard_id string, event_id string, event_name string, sequence_number string, "
-                "keys string, new_image string, old_image string, approximate_creation_time timestamp, "
-                "fetched_at timestamp")
+        """Count closed and open shards alike as drained, once a bounded run has consumed its source."""
+        turns = self.stores["arrived"].batches()
+        if turns:
+            self.deliver(turns[-1] + 1, at_end=True)
+
+    def deliver(self, turn: int, at_end: bool) -> None:
+        stores = self.stores
+        listing, arrived = self.listing_loader(), stores["arrived"].read_all(before=turn + 1)
+        if listing is None:
+            return
+        chosen, ancestors = self._selected(listing)
+        ready = chosen if at_end else chosen.join(self._waiting(chosen, ancestors, listing, arrived), SHARD, "left_anti")
+        before = stores["released"].read_all(before=turn)
+        fresh = ready if before is None else ready.join(before, SHARD, "left_anti")
+        stores["released"].write(fresh.select(*SHARD), turn)
+
+        pool = keep_first(arrived.join(stores["released"].only(turn), SHARD, "left_semi"), POS, ("fetched_at", "event_id"))
+        now = stores["arrived"].only(turn)
+        if before is not None and now is not None:
+            late = keep_first(now.join(before, SHARD, "left_semi"), POS, ("fetched_at", "event_id"))
+            done = stores["delivered"].read_all(before=turn)
+            pool = pool.unionByName(late if done is None else late.join(done.select(*POS), POS, "left_anti"))
+        k, bound = F.col("seq_key"), F.col("bound_key")
+        rows = pool.join(chosen.select(*SHARD, "rule", "bound_key", "depth", "start_key"), SHARD) \
+            .where((F.col("rule") == "all") | ((F.col("rule") == "at") & (k >= bound)) | ((F.col("rule") == "after") & (k > bound)))
+        ordered = number_rows(rows, ["stream_arn"], replay_order(), out="batch_pos")
+        stores["delivered"].write(ordered.select(*ROW_COLUMNS, "batch_pos", F.lit(turn).cast("long").alias("turn")), turn)
+        stores["progress"].write(stores["delivered"].only(turn).groupBy(*SHARD).agg(
+            F.count("*").alias("n_records"), F.max_by("sequence_number", "seq_key").alias("last_sequence_number")), turn)
+
+    def _selected(self, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Selected shards and lineage, worked out again only when another listing call has arrived."""
+        seen = tuple(listing.agg(F.count("*"), F.max("described_at"), F.sum(F.xxhash64("shard_id", "described_at") % 1_000_003)).first())
+        if self.selected is None or self.selected[0] != seen:
+            self.selected = (seen, *[cut_lineage(part) for part in self.selection(listing)])
+        return self.selected[1:]
+
+    def _waiting(self, chosen: DataFrame, ancestors: DataFrame, listing: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Selected shards with a selected ancestor that isn't drained."""
+        undrained = chosen.select(*SHARD)
+        if self.lateness is not None:
+            closed = with_bounds(listing).where("not is_open").groupBy(*SHARD).agg(F.min("described_at").alias("closed_at"))
+            clock = arrived.groupBy("stream_arn").agg(F.max("fetched_at").alias("clock"))
+            wait = F.make_interval(secs=F.lit(self.lateness).cast("decimal(18,6)"))
+            undrained = undrained.join(closed.join(clock, "stream_arn").where(F.col("closed_at") + wait <= F.col("clock")), SHARD, "left_anti")
+        return ancestors.join(undrained.withColumnRenamed("shard_id", "ancestor"), ["stream_arn", "ancestor"], "left_semi").select(*SHARD).distinct()
 
     def result(self) -> DataFrame:
-        """Every delivered record, with the batch that delivered it and its place in that batch."""
-        out = self.delivered.read_all()
+        """Every delivered record, with the turn that delivered it and its place in that turn."""
+        out = self.stores["delivered"].read_all()
         if out is None:
-            return self.spark.createDataFrame([], self._schema()).withColumn("batch_id", F.lit(0).cast("bigint"))
+            raise RuntimeError("nothing has been read yet")
         return out
 
+    def progress(self) -> DataFrame:
+        """How many records of each shard have been delivered, and the last position."""
+        return self.stores["progress"].read_all().groupBy(*SHARD).agg(
+            F.sum("n_records").alias("n_records"), F.max_by("last_sequence_number", seq_key("last_sequence_number")).alias("last_sequence_number"))
+
+
+def with_listings(records: DataFrame, listings: DataFrame) -> DataFrame:
+    """One stream of records and of the listing calls that name their shards."""
+    record, listing = F.struct(*records.columns).alias("record"), F.struct(*listings.columns).alias("listing")
+    return records.select(record).unionByName(listings.select(listing), allowMissingColumns=True)
+
 
-def run_continuous_read(spark: SparkSession, records: DataFrame, listing_loader: Callable[[], DataFrame],
-                        work_root: str, checkpoint: str, position: str = "TRIM_HORIZON",
-                        number: str | None = None, trigger: dict | None = None, selection=None,
-                        flush_at_end: bool = True) -> ContinuousReader:
-    """Start a continuous read of the streaming DataFrame ``records`` and wait for it.
+def run_continuous_read(reader: ContinuousReader, records: DataFrame, checkpoint: str, trigger: dict | None = None):
+    """Start reading the stream ``records`` (see :func:`with_listings`); returns the running query.
 
-    ``trigger`` defaults to a bounded ``availableNow`` run; pass
-    ``{"processingTime": "5 seconds"}`` for an unbounded read (then call
-    ``awaitTermination`` on the returned reader's ``query`` yourself).
+    Without a trigger, the read goes on until it is stopped, every five seconds. ``{"availableNow": True}`` reads
+    what there is, delivers all that still waits, and returns the ended query.
     """
-    reader = ContinuousReader(spark, listing_loader, work_root,
-                              selection or latest_selection(position, number))
-    trig = trigger or {"availableNow": True}
-    query = (records.writeStream.foreachBatch(reader).option("checkpointLocation", checkpoint)
-             .trigger(**trig).start())
-    reader.query = query
-    if trig.get("availableNow"):
+    trigger = trigger or DEFAULT_TRIGGER
+    query = records.writeStream.foreachBatch(reader).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow"):
         query.awaitTermination()
-        if flush_at_end:
-            reader.flush()
-    return reader
+        reader.flush()
+    return query

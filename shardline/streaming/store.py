@@ -55,3 +55,7 @@ class BatchStore:
         if not ids:
             return None
         return self.spark.read.parquet(self.path(ids[-1]))
+
+    def only(self, batch_id: int) -> DataFrame | None:
+        """What one batch wrote, if it did."""
+        return self.spark.read.parquet(self.path(batch_id)) if batch_id in self.batches() else None

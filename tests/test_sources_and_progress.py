@@ -122,10 +122,13 @@ def test_a_shard_listed_before_its_parent_loses_no_records(spark, tmp_path):
               "starting_sequence_number string, ending_sequence_number string")
     day = lambda n: datetime(2026, 12, n)
     calls = [("s", day(1), 1, "P", "B", "21", None)]
-    reader = ContinuousReader(spark, lambda: spark.createDataFrame(calls, schema), str(tmp_path), latest_selection("AT_SEQUENCE_NUMBER", "15"))
-    batch = lambda *rows: spark.createDataFrame([("s", shard, f"e{number}", "INSERT", number, "{}", None, None, day(1), day(1)) for shard, number in rows], reader._schema())
-    reader.process(batch(("P", "21"), ("P", "22")), 0)
+    reader = ContinuousReader(spark, str(tmp_path), latest_selection("AT_SEQUENCE_NUMBER", "15"), lambda: spark.createDataFrame(calls, schema))
+    def batch(*rows):
+        return spark.createDataFrame([("s", shard, f"e{number}", "INSERT", number, "{}", None, None, day(1)) for shard, number in rows],
+                                     "stream_arn string, shard_id string, event_id string, event_name string, sequence_number string, "
+                                     "keys string, new_image string, old_image string, fetched_at timestamp")
+    reader(batch(("P", "21"), ("P", "22")), 0)
     calls += [("s", day(2), 1, "B", None, "10", "20"), ("s", day(2), 2, "P", "B", "21", None)]
-    reader.process(batch(("B", "14"), ("B", "16"), ("P", "23")), 1)
+    reader(batch(("B", "14"), ("B", "16"), ("P", "23")), 1)
     reader.flush()
     assert sorted(row.sequence_number for row in reader.result().collect()) == ["16", "21", "22", "23"]
