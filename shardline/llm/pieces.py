@@ -193,40 +193,58 @@ class Segmenter:
                 out.append(self.vocabulary.unknown_id)
         return out.tobytes()
 
+    def look_up(self, words: list[str]) -> list[tuple[bytes, float, float, list[tuple[float, bytes]]]]:
+        """For each word: its best ids and their score, how much the next best loses, and all its paths.
+
+        A word is segmented once for all its occurrences, and not again while it stays in memory.
+        """
+        known = self.known
+        if len(known.young) >= REMEMBERED_WORDS:
+            known.young, known.old = {}, known.young
+        long = []
+        for word in set(words).difference(known.young):
+            found = known.old.get(word)
+            if found is None:
+                paths = self.paths(word)
+                loss = paths[0][0] - paths[1][0] if len(paths) > 1 else float("inf")
+                found = (paths[0][1], paths[0][0], loss, paths if len(paths) > 1 else [])
+            known.young[word] = found
+            if len(word) > LONGEST_REMEMBERED:
+                long.append(word)
+        out = list(map(known.young.__getitem__, words))
+        for word in long:
+            del known.young[word]
+        return out
+
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """The `best` segmentations of a text, best first, as (score, 32-bit ids).
 
         Words are independent, so a text's next best segmentation swaps in the word alternatives that lose
-        least. Only alternatives better than the worst one kept are combined.
+        least. With n wanted, no more than n - 1 words can take part: those whose first alternatives lose least.
         """
-        known, first, total = self.known, [], 0.0
+        found = self.look_up(self.split(text))
+        if not found:
+            return [(0.0, b"")]
+        first, scores, losses, _ = zip(*found)
+        out = [(sum(scores), b"".join(first))]
+        if self.best == 1:
+            return out
         swaps: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        worst = float("inf")
-        words = self.split(text)
-        for at, word in enumerate(words):
-            paths = known.young.get(word) or known.get(word)
-            if paths is None:
-                paths = self.paths(word)
-                known.keep(word, paths)
-            total += paths[0][0]
-            first.append(paths[0][1])
-            if len(paths) > 1 and paths[0][0] - paths[1][0] < worst:
-                options = [(loss + paths[0][0] - score, (*made, (at, k)) if k else made) for loss, made in swaps for k, (score, _) in enumerate(paths)]
-                swaps = heapq.nsmallest(self.best, options)
-                if len(swaps) == self.best:
-                    worst = swaps[-1][0]
-        out = [(total, b"".join(first))]
+        for at in sorted(at for loss, at in heapq.nsmallest(self.best - 1, zip(losses, range(len(losses)))) if loss < float("inf")):
+            paths = found[at][3]
+            swaps = heapq.nsmallest(self.best, [(loss + paths[0][0] - score, (*made, (at, k)) if k else made)
+                                                for loss, made in swaps for k, (score, _) in enumerate(paths)])
         for loss, made in swaps[1:]:
-            parts = first.copy()
+            parts = list(first)
             for at, k in made:
-                parts[at] = (known.get(words[at]) or self.paths(words[at]))[k][1]
-            out.append((total - loss, b"".join(parts)))
+                parts[at] = found[at][3][k][1]
+            out.append((out[0][0] - loss, b"".join(parts)))
         return out
 
     def decode(self, ids: bytes) -> str:
         """The text of some ids, without the space that encoding adds in front."""
         raw = self.vocabulary.raw
-        text = b"".join([raw[i] for i in array("i", ids)]).decode("utf-8", "surrogatepass")
+        text = b"".join(map(raw.__getitem__, array("i", ids))).decode("utf-8", "surrogatepass")
         return text[1:] if text.startswith(" ") else text
 
 

@@ -24,9 +24,10 @@ def _id_lists(parts: list[bytes]) -> pa.ListArray:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, best: int = BEST) -> DataFrame:
-    """doc_id, n_pieces, and `segmentations`: up to `best` pairs of score and ids, the best first.
+    """doc_id, n_pieces, `segmentations`: up to `best` pairs of score and ids, the best first; and `restored`.
 
-    Fewer come back where a text has no more. A null or empty text has one segmentation, without ids.
+    `restored` says whether the best ids decode to the very text. Fewer segmentations come back where a text has
+    no more. A null or empty text has one, without ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,16 +35,18 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, best: int = BEST)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
-                found = [segmenter.encode(text.as_py() or "") for text in rows.column("text")]
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                found = [segmenter.encode(text) for text in texts]
                 flat = [path for paths in found for path in paths]
                 each = pa.StructArray.from_arrays([pa.array([score for score, _ in flat], pa.float64()), _id_lists([ids for _, ids in flat])], ["score", "ids"])
                 offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id").cast(pa.int64()),
                     "n_pieces": pa.array([len(paths[0][1]) // 4 for paths in found], pa.int64()),
-                    "segmentations": pa.ListArray.from_arrays(pa.array(offsets), each)})
+                    "segmentations": pa.ListArray.from_arrays(pa.array(offsets), each),
+                    "restored": pa.array([segmenter.decode(paths[0][1]) == text for text, paths in zip(texts, found)], pa.bool_())})
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_pieces long, segmentations array<struct<score: double, ids: array<int>>>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_pieces long, segmentations array<struct<score: double, ids: array<int>>>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,7 +62,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode every document with the 32,000-piece vocabulary, keeping the two best segmentations."""
+    """Encode every document with the 32,000-piece vocabulary, keeping the two best segmentations, and decode it again."""
     return encode_documents(read_table(spark, base_dir, "documents"), Vocabulary.load(default_model()))
 
 

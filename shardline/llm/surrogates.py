@@ -94,7 +94,11 @@ def _name(word: Column, seed: Column, feminine: Column) -> Column:
 
 
 def propose(key: str) -> Column:
-    """A surrogate for the columns kind, canonical and attempt."""
+    """A surrogate for the columns kind, canonical and attempt.
+
+    Formats with few letters or digits have few surrogates. From the third attempt on, each adds one more letter or
+    digit, so that the choice can't run out.
+    """
     canonical, attempt = F.col("canonical"), F.col("attempt").cast("string")
 
     def seed(*parts: Column) -> Column:
@@ -102,15 +106,17 @@ def propose(key: str) -> Column:
 
     own = seed(canonical, attempt)
     domain = F.regexp_extract(canonical, r"@(.*)\.[^.]*$", 1)
-    email = F.concat(_like(F.substring_index(canonical, "@", 1), own), F.lit("@"), _like(domain, seed(domain)), F.lit(".example"))
+    extra = F.greatest(F.col("attempt") - 1, F.lit(0))
+    letters, digits = [_like(F.repeat(F.lit(sample), extra), seed(canonical, attempt, F.lit("more"))) for sample in ("a", "0")]
+    email = F.concat(_like(F.substring_index(canonical, "@", 1), own), letters, F.lit("@"), _like(domain, seed(domain)), F.lit(".example"))
     ip = F.concat_ws(".", *[(_draw(own, 2 * k, 254) + 1).cast("string") for k in range(4)])
     words = F.split(canonical, " ")
     feminine = canonical.rlike(f"^(?:{_TITLES['f']})\\b")
     name = F.concat_ws(" ", F.element_at(words, 1), F.array_join(F.transform(F.slice(words, 2, 2), lambda w: _name(w, seed(w, attempt), feminine)), " "))
-    return F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", ip).when(F.col("kind") == "name", name) \
-        .when(F.col("kind") == "phone", _like(canonical, own, 2)).when(F.col("kind") == "card", _like(canonical, own, 1)) \
-        .when(canonical.startswith("AKIA"), _like(canonical, own, 4)) \
-        .when(canonical.rlike("^[0-9a-f]+$") & (F.col("kind") == "key"), F.substring(own, F.lit(1), F.length(canonical))).otherwise(_like(canonical, own))
+    return F.when(F.col("kind") == "email", email).when(F.col("kind") == "ip", ip).when(F.col("kind") == "name", F.concat(name, letters)) \
+        .when(F.col("kind") == "phone", F.concat(_like(canonical, own, 2), digits)).when(F.col("kind") == "card", F.concat(_like(canonical, own, 1), digits)) \
+        .when(F.col("kind") == "ssn", F.concat(_like(canonical, own), digits)).when(canonical.startswith("AKIA"), F.concat(_like(canonical, own, 4), letters)) \
+        .when(canonical.rlike("^[0-9a-f]+$"), F.concat(F.substring(own, F.lit(1), F.length(canonical)), digits)).otherwise(F.concat(_like(canonical, own), letters))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -130,9 +136,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _as_spelled(entity: Column, surrogate: Column) -> Column:
-    """The digits of a surrogate, between the separators of an entity's spelling."""
-    return F.array_join(F.transform(F.split(entity, ""), lambda c, at: F.when(c.between("0", "9"), F.substring(
+    """The digits of a surrogate, between the separators of an entity's spelling; any more follow."""
+    spelled = F.array_join(F.transform(F.split(entity, ""), lambda c, at: F.when(c.between("0", "9"), F.substring(
         surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), at + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
+    return F.concat(spelled, F.substring(surrogate, F.length(F.regexp_replace(entity, r"\D", "")) + 1, F.length(surrogate)))
 
 
 def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
@@ -167,6 +174,7 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataF
 
 def mask_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The same documents with surrogates in place of personal data; `base_dir` isn't needed."""
-    columns = ["doc_id", "text", "lang", "source", "n_chars"]
-    masked = replace_personal_data(docs.select(columns))
-    return masked.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(columns)
+    masked = replace_personal_data(docs.drop("n_entities"))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.col("n_entities") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return masked.drop("n_entities")
