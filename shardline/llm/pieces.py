@@ -229,8 +229,14 @@ class Segmenter:
         out = [(sum(scores), b"".join(first))]
         if self.best == 1:
             return out
+        open_words, at = [], -1
+        least = heapq.nsmallest(self.best - 1, losses)
+        for k, loss in enumerate(least):
+            if loss < float("inf"):
+                at = losses.index(loss, at + 1 if k and loss == least[k - 1] else 0)
+                open_words.append(at)
         swaps: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for at in sorted(at for loss, at in heapq.nsmallest(self.best - 1, zip(losses, range(len(losses)))) if loss < float("inf")):
+        for at in sorted(open_words):
             paths = found[at][3]
             swaps = heapq.nsmallest(self.best, [(loss + paths[0][0] - score, (*made, (at, k)) if k else made)
                                                 for loss, made in swaps for k, (score, _) in enumerate(paths)])

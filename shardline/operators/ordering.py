@@ -53,6 +53,27 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     return joined.drop("_pid", "_idx", "_first", "_off")
 
 
+def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], carry: Sequence[str],
+                  out: str = "previous", num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the ``carry`` columns of the row before in the same group, null for a group's first row.
+
+    ``order_cols`` must make rows unique in a group.  Rows are range-partitioned
+    and looked up inside each partition; each partition's first row takes the
+    last row of the partition before, so a group may span any number of tasks.
+    """
+    group_cols, keys = list(group_cols), [*group_cols, *order_cols]
+    spread = cut_lineage(df.repartitionByRange(_partitions(df, num_partitions), *keys).withColumn("_pid", F.spark_partition_id()))
+    row = F.struct(F.struct(*group_cols).alias("group"), F.struct(*carry).alias("carried"))
+    inside = spread.withColumn("_before", F.lag(row).over(Window.partitionBy("_pid").orderBy(*keys)))
+    # One row for each partition.
+    lasts = spread.groupBy("_pid").agg(F.max_by(row, F.struct(*keys)).alias("_last"))
+    handed_on = lasts.select(F.lead("_pid").over(Window.orderBy("_pid")).alias("_pid"), "_last")
+    before = F.coalesce("_before", "_last")
+    return (inside.join(F.broadcast(handed_on), "_pid", "left")
+            .withColumn(out, F.when(before["group"].eqNullSafe(F.struct(*group_cols)), before["carried"]))
+            .drop("_pid", "_before", "_last"))
+
+
 def top_k(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence, k: int, out: str = "rank",
           bucket_cols: Sequence[str] | None = None, buckets: int = 64) -> DataFrame:
     """Rows ranked 1..k per group by ``order_cols`` (a total order), exactly.
