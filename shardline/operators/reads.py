@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardline.functions.sequence import normalise_position, seq_key
 from shardline.operators.lineage import (latest_listing, shard_closure, shard_lineage, with_bounds)
 from shardline.operators.ordering import number_rows
 from shardline.operators.ranges import interval_join
@@ -80,7 +79,10 @@ def select_shards(shards: DataFrame, position: str, number: str | None = None,
         if not (number is not None and number.isascii() and number.isdigit() and 1 <= len(number) <= 40):
             raise ValueError(f"{pos} needs a sequence number of 1 to 40 digits, got {number!r}")
         checkpoints = shards.select("stream_arn").distinct().withColumn("bound_key", F.lit(number.rjust(40, "0")))
-    start = located(shards, checkpoints.select("stream_arn", "bound_key"))
+    # A stream has one checkpoint here, so an ordinary join compares each shard with one number.
+    hits = shards.join(checkpoints.select("stream_arn", "bound_key"), on="stream_arn", how="inner").where(contains("bound_key"))
+    start = (hits.groupBy("stream_arn", "bound_key").agg(F.min(F.struct("listing_pos", "shard_id")).alias("_m"))
+             .select("stream_arn", "bound_key", "_m.shard_id"))
     closure = shard_closure(shards)
     below = (closure.join(start.select("stream_arn", F.col("shard_id").alias("ancestor")),
                           on=["stream_arn", "ancestor"], how="inner")
@@ -125,11 +127,3 @@ def single_pass(records: DataFrame, listing: DataFrame, position: str, number: s
     kept = apply_rule(recs)
     rows = number_rows(kept, ["stream_arn"], replay_order(), out="replay_pos")
     return ReadResult(rows=rows, rejected=rejected, shards=chosen)
-
-
-def requested(position_col: str = "position") -> "F.Column":
-    return normalise_position(position_col)
-
-
-def padded(c: str) -> "F.Column":
-    return seq_key(c)

@@ -49,6 +49,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(versions[-1]))
 
+    def all_versions(self) -> DataFrame | None:
+        """The rows of all versions together, for a table to which each version adds its own rows."""
+        versions = self.committed_versions()
+        return self.spark.read.parquet(*map(self.version_path, versions)) if versions else None
+
     def commit(self, df: DataFrame, partition_by: list[str] | None = None,
                sort_within: list | None = None) -> str:
         versions = self.committed_versions()
