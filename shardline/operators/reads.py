@@ -11,6 +11,7 @@ shards by (depth, start number, shard id), then sequence number.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,11 +107,16 @@ def replay_order():
 
 @dataclass
 class ReadResult:
-    """Rows of a bounded read and the records left out for invalid sequence numbers."""
-    rows: DataFrame
+    """Records that a bounded read selects, and those left out for invalid sequence numbers."""
+    selected: DataFrame
     rejected: DataFrame
     shards: DataFrame
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The selected records with ``replay_pos``; this sorts and writes them, so ask only where positions count."""
+        return number_rows(self.selected, ["stream_arn"], replay_order(), out="replay_pos")
+
 
 def single_pass(records: DataFrame, listing: DataFrame, position: str, number: str | None = None,
                 streams: DataFrame | None = None, checkpoints: DataFrame | None = None,
@@ -124,6 +130,4 @@ def single_pass(records: DataFrame, listing: DataFrame, position: str, number: s
                              how="left_semi")
     rejected = invalid_positions(on_shards)
     recs = positioned(on_shards).join(chosen, on=["stream_arn", "shard_id"], how="inner")
-    kept = apply_rule(recs)
-    rows = number_rows(kept, ["stream_arn"], replay_order(), out="replay_pos")
-    return ReadResult(rows=rows, rejected=rejected, shards=chosen)
+    return ReadResult(selected=apply_rule(recs), rejected=rejected, shards=chosen)

@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardline.functions.sequence import seq_key
 from shardline.functions.values import as_map, canonical_json
 from shardline.operators.ordering import number_rows
-from shardline.operators.reads import replay_order, single_pass
+from shardline.operators.reads import single_pass
 from shardline.operators.typed import _parsed_sql
 from shardline.sources.tables import Tables
 
@@ -41,12 +42,12 @@ def read_with_parser(records: DataFrame, listing: DataFrame, parser: Parser,
                      position: str = "TRIM_HORIZON", number: str | None = None) -> DataFrame:
     """A bounded read whose records go through ``parser`` instead of the default parser, in replay order."""
     res = single_pass(records, listing, position, number)
-    order_cols = ["depth", "start_key", "seq_key", "rule", "bound_key", "listing_pos"]
-    positioned = res.rows.select(*res.rows.columns)
-    parsed = apply_parser(positioned.drop("replay_pos"), lambda df: parser(df).join(
-        df.select(*POSITION_COLUMNS, *[c for c in order_cols if c in df.columns]), on=list(POSITION_COLUMNS)))
-    return number_rows(parsed, ["stream_arn"], replay_order(), out="replay_pos").drop(
-        *[c for c in order_cols if c in parsed.columns])
+    parsed = apply_parser(res.selected.select(*records.columns), parser)
+    # A record's place follows from its shard and number, both of which the parser keeps.
+    place = res.shards.select("stream_arn", "shard_id", F.col("depth").alias("_depth"), F.col("start_key").alias("_start"))
+    placed = parsed.join(place, on=["stream_arn", "shard_id"], how="inner").withColumn("_number", seq_key("sequence_number"))
+    order = [F.col("_depth").asc_nulls_last(), F.col("_start").asc_nulls_last(), "shard_id", "_number"]
+    return number_rows(placed, ["stream_arn"], order, out="replay_pos").drop("_depth", "_start", "_number")
 
 
 def custom_parser(spark: SparkSession, base_dir: str, parser: Parser = key_and_size_parser) -> DataFrame:

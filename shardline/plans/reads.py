@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from shardline.functions.numbers import PLAIN_DECIMAL_PATTERN
 from shardline.functions.values import as_map, payload_text, tag_of
-from shardline.operators.ordering import number_rows
-from shardline.operators.reads import listed_shards, single_pass
+from shardline.operators.ordering import number_rows, top_k
+from shardline.operators.reads import listed_shards, replay_order, single_pass
+from shardline.operators.records import POSITION_ID
+from shardline.session import scratch_path
+from shardline.sources.sinks import VersionedTable
 from shardline.sources.tables import Tables
 
 READ_COLUMNS = ["stream_arn", "replay_pos", "shard_id", "sequence_number", "event_id", "event_name",
                 "keys", "new_image", "old_image"]
 
-# The point where this log's sequence numbers grow from 26 to 27 digits (10^26):
-# a checkpoint there exercises numeric, not text, ordering.
-DEFAULT_CHECKPOINT = "1" + "0" * 26
 DEFAULT_TABLE = "ledger"
 DEFAULT_ATTRIBUTE = "amount"
 
@@ -26,10 +26,15 @@ def _streams_of_table(t: Tables, table_name: str) -> DataFrame:
 
 
 def single_pass_read(spark: SparkSession, base_dir: str, position: str = "TRIM_HORIZON",
-                     number: str | None = None) -> DataFrame:
-    """Bounded read of every stream from one checkpoint, records in replay order."""
+                     number: str | None = None, rejected_root: str | None = None) -> DataFrame:
+    """Bounded read of every stream from one checkpoint, records in replay order.
+
+    Records of the selected shards that have no valid sequence number can't be placed. They are written as a new
+    version of the table at ``rejected_root``, by default in a new folder.
+    """
     t = Tables(spark, base_dir)
     res = single_pass(t.change_records, t.shard_listing, position, number)
+    VersionedTable(spark, rejected_root or scratch_path(spark, "rejected")).commit(res.rejected)
     return res.rows.select(*READ_COLUMNS)
 
 
@@ -75,15 +80,18 @@ def change_summary_after_checkpoint(spark: SparkSession, base_dir: str, table_na
     shards = listed_shards(t.shard_listing).join(_streams_of_table(t, table_name), on="stream_arn",
                                                   how="left_semi")
     checkpoints = None if number is not None else first_root_checkpoints(shards)
-    res = single_pass(t.change_records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number,
+    records = t.change_records.select(*POSITION_ID, "fetched_at", "event_id", "event_name", "new_image")
+    res = single_pass(records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number,
                       checkpoints=checkpoints, shards=shards)
-    return change_summary(res.rows, attribute)
+    return change_summary(res.selected, attribute)
 
 
 def oldest_records(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
     """The first ``k`` records of each stream read from the trim horizon."""
-    rows = single_pass_read(spark, base_dir, "TRIM_HORIZON")
-    return rows.where(F.col("replay_pos") <= k)
+    t = Tables(spark, base_dir)
+    selected = single_pass(t.change_records, t.shard_listing, "TRIM_HORIZON").selected
+    first = top_k(selected, ["stream_arn"], replay_order(), k, out="replay_pos", bucket_cols=POSITION_ID)
+    return first.withColumn("replay_pos", F.col("replay_pos").cast("long")).select(*READ_COLUMNS)
 
 
 def new_image_batches_after_sequence(spark: SparkSession, base_dir: str, number: str | None = None,
@@ -97,10 +105,11 @@ def new_image_batches_after_sequence(spark: SparkSession, base_dir: str, number:
     t = Tables(spark, base_dir)
     shards = listed_shards(t.shard_listing)
     checkpoints = None if number is not None else first_root_checkpoints(shards)
-    res = single_pass(t.change_records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number,
+    records = t.change_records.select(*POSITION_ID, "fetched_at", "event_id", "new_image")
+    res = single_pass(records, t.shard_listing, "AFTER_SEQUENCE_NUMBER", number,
                       checkpoints=checkpoints, shards=shards)
-    with_images = res.rows.where(F.col("new_image").isNotNull())
-    numbered = number_rows(with_images, ["stream_arn"], ["replay_pos"], out="image_no")
+    with_images = res.selected.where(F.col("new_image").isNotNull())
+    numbered = number_rows(with_images, ["stream_arn"], replay_order(), out="image_no")
     grouped = numbered.withColumn("batch_no", ((F.col("image_no") - 1) / size).cast("bigint") + 1)
     batches = grouped.groupBy("stream_arn", "batch_no").agg(
         F.sort_array(F.collect_list(F.struct("image_no", "new_image", "sequence_number"))).alias("_m"))
@@ -114,10 +123,10 @@ def new_image_batches_after_sequence(spark: SparkSession, base_dir: str, number:
 def read_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shard a single pass from the trim horizon selects: records read, last position, drained."""
     t = Tables(spark, base_dir)
-    res = single_pass(t.change_records, t.shard_listing, "TRIM_HORIZON")
-    shards = listed_shards(t.shard_listing).where(F.col("depth").isNotNull()).select(
-        "stream_arn", "shard_id", "is_open")
-    per_shard = res.rows.groupBy("stream_arn", "shard_id").agg(
+    listed = listed_shards(t.shard_listing)
+    res = single_pass(t.change_records.select(*POSITION_ID, "fetched_at", "event_id"), t.shard_listing, "TRIM_HORIZON", shards=listed)
+    shards = listed.where(F.col("depth").isNotNull()).select("stream_arn", "shard_id", "is_open")
+    per_shard = res.selected.groupBy("stream_arn", "shard_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.max(F.struct("seq_key", "sequence_number")).alias("_last"))
     return (shards.join(per_shard, on=["stream_arn", "shard_id"], how="left")
             .select("stream_arn", "shard_id",

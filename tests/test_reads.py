@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardline.operators.reads import listed_shards, select_shards, single_pass
 from shardline.plans import reads
+from shardline.sources.tables import Tables
 
 SEQ = re.compile(r"\A[0-9]{1,40}\Z")
 
@@ -154,3 +155,29 @@ def test_a_read_below_a_parent_cycle_follows_the_children(spark):
     assert taken("12") == {"R": "at", "U": "all"}
     assert taken("6") == {"Y": "at", "X": "all", "R": "all", "U": "all"}
     assert {r.shard_id for r in select_shards(shards, "TRIM_HORIZON").collect()} == {"A"}
+
+
+def test_reports_built_on_reads_agree_with_the_numbered_read(spark, data_root, tmp_path):
+    """First records, progress, summaries and batches skip the numbering; the numbered read says what they must give."""
+    base = os.path.join(data_root, "sf0.001")
+    log = reads.single_pass_read(spark, base, rejected_root=str(tmp_path / "rejected")).toPandas().sort_values(["stream_arn", "replay_pos"])
+    first = reads.oldest_records(spark, base, 3).toPandas().sort_values(["stream_arn", "replay_pos"])
+    pd.testing.assert_frame_equal(first.reset_index(drop=True), log[log.replay_pos <= 3].reset_index(drop=True), check_dtype=False)
+
+    progress = {(r.stream_arn, r.shard_id): (r.n_records, r.last_sequence_number) for r in reads.read_progress(spark, base).collect() if r.n_records}
+    assert progress == {key: (len(rows), max(rows.sequence_number, key=int)) for key, rows in log.groupby(["stream_arn", "shard_id"])}
+
+    number = sorted(log.sequence_number, key=int)[len(log) // 2]
+    after = reads.single_pass_read(spark, base, "AFTER_SEQUENCE_NUMBER", number).toPandas().sort_values(["stream_arn", "replay_pos"])
+    images = after[after.new_image.notna()].groupby("stream_arn").new_image.apply(list).to_dict()
+    found = {}
+    for row in sorted(reads.new_image_batches_after_sequence(spark, base, number).collect()):
+        assert len(row.images) == 10 or row.images == images[row.stream_arn][-len(row.images):]
+        found.setdefault(row.stream_arn, []).extend(row.images)
+    assert found == images
+
+    ledger = {row.stream_arn for row in Tables(spark, base).stream_catalog.where("table_name = 'ledger'").collect()}
+    counts = {row.event_name: row.n_changes for row in reads.change_summary_after_checkpoint(spark, base, number=number).collect()}
+    assert counts == after[after.stream_arn.isin(ledger)].event_name.value_counts().to_dict()
+    rejected = spark.read.parquet(str(tmp_path / "rejected" / "v=00000001"))
+    assert all(not _valid(row.sequence_number) for row in rejected.collect())
