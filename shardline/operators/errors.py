@@ -39,6 +39,7 @@ def route(records: DataFrame, errors: DataFrame, policy: str = REPORT, error_tab
         raise ValueError(f"unknown error policy: {policy!r}")
     if error_table is not None:
         error_table.commit(errors)
+        errors = error_table.current()  # found once, then read back for the counts and the clean records
     counts = {r["error"]: r["n"] for r in errors.groupBy("error").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean = records.join(errors.select(*keys).distinct(), on=keys, how="left_anti")
     return Routed(clean, errors, counts)

@@ -237,3 +237,23 @@ def test_an_image_is_one_object_and_nothing_else(spark):
     texts = ['{"a":{"S":"x"}}', ' {"a":{"S":"x"}} ', '{"a":{"S":"x"}} junk', '{"a":{"S":"x"}},{}', '[{}]', "", None]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(image_map("t").isNotNull()).collect()
     assert [row[0] for row in found] == [True, True, False, False, False, False, False]
+
+
+def test_errors_leave_clean_records_to_read_on_with(spark, tmp_path):
+    from shardline.plans.decoding import route_errors
+
+    def landed(name, images):
+        rows = [("s", "sh", f"e{k}", "INSERT", number, '{"k":{"S":"a"}}', image, None) for k, (number, image) in enumerate(images)]
+        spark.createDataFrame(rows, "stream_arn string, shard_id string, event_id string, event_name string, sequence_number string, keys string, "
+                              "new_image string, old_image string").selectExpr("*", "timestamp_seconds(0) AS fetched_at", "fetched_at AS approximate_creation_time") \
+            .write.parquet(f"{tmp_path}/{name}/change_records.parquet")
+        return f"{tmp_path}/{name}"
+    good = [("1", '{"n":{"N":"1"}}'), ("2", None)]
+    mixed = landed("mixed", [*good, ("x", None), ("3", '{"n":{"NS":["1","?"]},"m":{"M":{"k":{"S":2}}}}'), ("4", "[")])
+    found = route_errors(spark, mixed, root=f"{tmp_path}/out").collect()
+    assert sorted((row.event_id, row.error) for row in found) == [
+        ("e2", "invalid_sequence_number"), ("e3", "bad_number"), ("e3", "bad_value"), ("e4", "bad_image")]
+    assert {row.event_id for row in spark.read.parquet(f"{tmp_path}/out/clean/v=00000001").collect()} == {"e0", "e1"}
+    with pytest.raises(Exception, match="record s/sh/e"):
+        route_errors(spark, mixed, "fail")
+    assert route_errors(spark, landed("good", good), "fail").collect() == []
