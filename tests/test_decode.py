@@ -4,6 +4,7 @@ import base64
 import json
 import os
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from shardline.functions.numbers import exact_value, number_error, number_kind,
 from shardline.functions.sequence import is_valid_seq, seq_key
 from shardline.operators.decode import image_parts, value_nodes
 from shardline.plans.decoding import RID, long_form
+from shardline.plans.schemas import write_typed_tables
 
 KNOWN = {"S", "N", "B", "BOOL", "NULL", "SS", "NS", "BS", "L", "M"}
 
@@ -257,3 +259,30 @@ def test_errors_leave_clean_records_to_read_on_with(spark, tmp_path):
     with pytest.raises(Exception, match="record s/sh/e"):
         route_errors(spark, mixed, "fail")
     assert route_errors(spark, landed("good", good), "fail").collect() == []
+
+
+def test_typed_tables_read_the_log_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    # Images made up for the test: one attribute fits its type, one does not.
+    log = spark.createDataFrame([(f"s{k % 3}", "shard", str(k), "INSERT", str(k), "{}", '{"a":{"N":"%s"}}' % ("1" if k % 2 else "x"))
+                                 for k in range(12)],
+                                "stream_arn string, shard_id string, event_id string, event_name string, "
+                                "sequence_number string, keys string, new_image string")
+    log = log.withColumns({"new_image": F.udf(seen, "string")("new_image"), "old_image": F.lit(None).cast("string"),
+                           "fetched_at": F.lit(1), "approximate_creation_time": F.lit(1)})
+    tables = SimpleNamespace(
+        change_records=log,
+        stream_catalog=spark.createDataFrame([(f"s{k}", f"t{k}") for k in range(3)], "stream_arn string, table_name string"),
+        item_schemas=spark.createDataFrame([(f"t{k}", "a", "int") for k in range(4)],
+                                           "table_name string, attribute_name string, declared_type string"))
+    out = {r["table_name"]: (r["n_rows"], r["n_error_rows"]) for r in write_typed_tables(spark, tables, str(tmp_path)).collect()}
+    assert out == {"t0": (4, 2), "t1": (4, 2), "t2": (4, 2), "t3": (0, 0)}
+    misfits = spark.read.parquet(f"{tmp_path}/t1__quarantine").collect()
+    assert {(r["sequence_number"], r["error"], r["new_image"]) for r in misfits} == {
+        (k, "a", '{"a":{"N":"x"}}') for k in ("4", "10")}
+    assert read.value == 12
