@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardline.functions.numbers import exact_value, number_error, number_kind, number_shape
 from shardline.functions.sequence import is_valid_seq, seq_key
 from shardline.operators.decode import image_parts, value_nodes
-from shardline.plans.decoding import RID, long_form
+from shardline.plans.decoding import RID, decode_numbers, long_form
 from shardline.plans.schemas import write_typed_tables
 
 KNOWN = {"S", "N", "B", "BOOL", "NULL", "SS", "NS", "BS", "L", "M"}
@@ -286,3 +286,19 @@ def test_typed_tables_read_the_log_once(spark, tmp_path):
     assert {(r["sequence_number"], r["error"], r["new_image"]) for r in misfits} == {
         (k, "a", '{"a":{"N":"x"}}') for k in ("4", "10")}
     assert read.value == 12
+
+
+def test_numbers_are_found_under_any_spelling_and_measured_once(spark, tmp_path):
+    # Images made up for the test: the tag in either case, as an escape, in single quotes and below other values.
+    images = ['{"a":{"N":"1"},"b":{"S":"N"}}', '{"a":{"n":"2.50"}}', r'{"a":{"\u004e":"3"}}', "{'a':{'N':'4'}}",
+              '{"a":{"L":[{"M":{"b":{"N":"5e1"}}}]}}', '{"a":{"S":"x"}}', '{"a":{"N":"6"}} x']
+    spark.createDataFrame([("s", "shard", str(k), "INSERT", str(k), None, image, None, 1, 1) for k, image in enumerate(images)],
+                          "stream_arn string, shard_id string, event_id string, event_name string, sequence_number string, keys string, "
+                          "new_image string, old_image string, fetched_at int, approximate_creation_time int"
+                          ).write.parquet(f"{tmp_path}/change_records.parquet")
+    numbers = decode_numbers(spark, str(tmp_path))
+    assert {(r["event_id"], r["path"], float(r["value"]), r["kind"]) for r in numbers.collect()} == {
+        ("0", "a", 1.0, "integer"), ("1", "a", 2.5, "decimal"), ("2", "a", 3.0, "integer"), ("3", "a", 4.0, "integer"),
+        ("4", "a[0].b", 50.0, "integer")}
+    plan = numbers._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") < 20
