@@ -4,7 +4,8 @@ The text's pieces are the path with the largest sum of scores. An Aho-Corasick a
 that end at each character, longest first, and a piece replaces an earlier one only if the sum grows; that is
 the tokenizer's own rule for ties. A character in no piece becomes its UTF-8 bytes.
 
-No piece goes on from one word into the next, so words are segmented on their own and remembered.
+No piece goes on from one word into the next, so words are segmented on their own and remembered. The best
+segmentations of new words are searched for all of them together (see `word_paths`), very long words one by one.
 """
 
 from __future__ import annotations
@@ -12,13 +13,18 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
+from shardline.llm.word_paths import NEVER, Paths, PathSearch, WordTable, runs
+
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 UNKNOWN_PENALTY = 10.0
@@ -97,15 +103,21 @@ class Segmenter:
 
     vocabulary: Vocabulary
     best: int = 1
-    known: Memory = field(default_factory=Memory)
     counted: Memory = field(default_factory=Memory)
 
     def __post_init__(self) -> None:
         self.automaton = ahocorasick.Automaton()
+        self.pieces = [(0, 0.0)] * len(self.vocabulary.raw)
         for piece, (i, score) in self.vocabulary.scores.items():
-            self.automaton.add_word(piece, (len(piece), score, i))
+            self.automaton.add_word(piece, i)
+            self.pieces[i] = len(piece), score
         self.automaton.make_automaton()
         self.words = re.compile(word_pattern(self.vocabulary.scores)).findall
+        self.raw = pa.array(self.vocabulary.raw, pa.binary())
+        used = set(chain.from_iterable(self.vocabulary.scores))
+        gap = next(char for char in map(chr, range(len(used) + 1)) if char not in used)
+        self.together = PathSearch(self.automaton, *zip(*self.pieces), self.vocabulary.unknown_score, self.spell, gap)
+        self.table = WordTable(self.search, self.best)
 
     def split(self, text: str) -> list[str]:
         """The text's words, each with the spaces before it; one space is added in front of the text."""
@@ -122,7 +134,8 @@ class Segmenter:
                 if not single[at] and score[at - 1] + unknown > score[at]:
                     score[at], count[at] = score[at - 1] + unknown, count[at - 1] + self.width(word[at - 1])
 
-        for end, (length, weight, _) in self.automaton.iter(word):
+        for end, i in self.automaton.iter(word):
+            length, weight = self.pieces[i]
             if done < end:
                 finish(end)
                 done = end
@@ -151,7 +164,8 @@ class Segmenter:
         """For each end, the best score up to it and all pieces that end there as (start, score, id)."""
         size, unknown = len(word), self.vocabulary.unknown_score
         ends: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
-        for end, (length, weight, i) in self.automaton.iter(word):
+        for end, i in self.automaton.iter(word):
+            length, weight = self.pieces[i]
             ends[end + 1].append((end + 1 - length, weight, i))
         score = [0.0] * (size + 1)
         for at in range(1, size + 1):
@@ -161,8 +175,8 @@ class Segmenter:
             score[at] = max([score[start] + weight for start, weight, _ in here])
         return score, ends
 
-    def paths(self, word: str) -> list[tuple[float, bytes]]:
-        """The `best` highest-scoring segmentations of a word, as (score, 32-bit ids).
+    def paths(self, word: str) -> list[tuple[float, list[int]]]:
+        """The `best` highest-scoring segmentations of a word, as (score, ids).
 
         A-star runs backwards from the word's end. The forward scores say exactly how good the rest of a
         partial path can be, so it only follows paths that are returned. Of equal paths, the one whose last
@@ -181,77 +195,85 @@ class Segmenter:
                 heapq.heappush(agenda, (-(score[start] + weight + after), turn, start, weight + after, (start, i, path)))
         return found
 
-    def ids(self, word: str, path: tuple | None) -> bytes:
-        out = array("i")
+    def ids(self, word: str, path: tuple | None) -> list[int]:
+        out = []
         while path is not None:
             start, i, path = path
-            if i >= 0:
-                out.append(i)
-            elif self.vocabulary.byte_ids:
-                out.extend([self.vocabulary.byte_ids[b] for b in word[start].encode("utf-8", "surrogatepass")])
-            else:
-                out.append(self.vocabulary.unknown_id)
-        return out.tobytes()
-
-    def look_up(self, words: list[str]) -> list[tuple[bytes, float, float, list[tuple[float, bytes]]]]:
-        """For each word: its best ids and their score, how much the next best loses, and all its paths.
-
-        A word is segmented once for all its occurrences, and not again while it stays in memory.
-        """
-        known = self.known
-        if len(known.young) >= REMEMBERED_WORDS:
-            known.young, known.old = {}, known.young
-        long = []
-        for word in set(words).difference(known.young):
-            found = known.old.get(word)
-            if found is None:
-                paths = self.paths(word)
-                loss = paths[0][0] - paths[1][0] if len(paths) > 1 else float("inf")
-                found = (paths[0][1], paths[0][0], loss, paths if len(paths) > 1 else [])
-            known.young[word] = found
-            if len(word) > LONGEST_REMEMBERED:
-                long.append(word)
-        out = list(map(known.young.__getitem__, words))
-        for word in long:
-            del known.young[word]
+            out += [i] if i >= 0 else self.spell(word[start])
         return out
 
-    def encode(self, text: str) -> list[tuple[float, bytes]]:
-        """The `best` segmentations of a text, best first, as (score, 32-bit ids).
-
-        Words are independent, so a text's next best segmentation swaps in the word alternatives that lose
-        least. With n wanted, no more than n - 1 words can take part: those whose first alternatives lose least.
+    def spell(self, char: str) -> list[int]:
+        """The ids of a character that is in no piece."""
+        if self.vocabulary.byte_ids:
+            return [self.vocabulary.byte_ids[b] for b in char.encode("utf-8", "surrogatepass")]
+        return [self.vocabulary.unknown_id]
+
+    def search(self, words: list[str]) -> Paths:
+        """The best segmentations of each word: very long ones by themselves, all others together."""
+        long = np.array([len(word) > LONGEST_REMEMBERED for word in words])
+        order = np.argsort(long, kind="stable")
+        found = self.together.search([words[i] for i in order[:len(words) - long.sum()]], self.best)
+        for i in np.flatnonzero(long):
+            paths = self.paths(words[i])
+            missing = self.best - len(paths)
+            size = np.array([[len(ids) for _, ids in paths] + [0] * missing])
+            found = found.extend(Paths(np.array([[score for score, _ in paths] + [NEVER] * missing]), np.cumsum(size)[None, :] - size, size,
+                                       np.array(list(chain.from_iterable(ids for _, ids in paths)), np.int32)))
+        back = np.argsort(order)
+        return Paths(found.score[back], found.start[back], found.size[back], found.ids)
+
+    def swaps(self, losses: np.ndarray) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
+        """A text's best segmentations as (loss, ((word, rank), ...)): which words take which other path.
+
+        `losses` has a row per word and a column per path. Words are independent, so with n segmentations wanted,
+        no more than n - 1 words can take part: those whose first alternatives lose least.
         """
-        found = self.look_up(self.split(text))
-        if not found:
-            return [(0.0, b"")]
-        first, scores, losses, _ = zip(*found)
-        out = [(sum(scores), b"".join(first))]
-        if self.best == 1:
-            return out
-        open_words, at = [], -1
-        least = heapq.nsmallest(self.best - 1, losses)
-        for k, loss in enumerate(least):
-            if loss < float("inf"):
-                at = losses.index(loss, at + 1 if k and loss == least[k - 1] else 0)
+        out: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        open_words: list[int] = []
+        if self.best > 1 and len(losses):
+            least = losses[:, 1].copy()
+            while len(open_words) < self.best - 1 and least[at := int(least.argmin())] < float("inf"):
                 open_words.append(at)
-        swaps: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+                least[at] = float("inf")
         for at in sorted(open_words):
-            paths = found[at][3]
-            swaps = heapq.nsmallest(self.best, [(loss + paths[0][0] - score, (*made, (at, k)) if k else made)
-                                                for loss, made in swaps for k, (score, _) in enumerate(paths)])
-        for loss, made in swaps[1:]:
-            parts = list(first)
-            for at, k in made:
-                parts[at] = found[at][3][k][1]
-            out.append((out[0][0] - loss, b"".join(parts)))
+            out = heapq.nsmallest(self.best, [(loss + more, (*made, (at, rank)) if rank else made)
+                                              for loss, made in out for rank, more in enumerate(losses[at].tolist()) if more < float("inf")])
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The text of some ids, without the space that encoding adds in front."""
-        raw = self.vocabulary.raw
-        text = b"".join(map(raw.__getitem__, array("i", ids))).decode("utf-8", "surrogatepass")
-        return text[1:] if text.startswith(" ") else text
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The `best` segmentations of each text, best first: text number, score and end in the ids of each; and the ids."""
+        split = list(map(self.split, texts))
+        sizes = np.array(list(map(len, split)), np.int64)
+        rows, begin = self.table.look_up(list(chain.from_iterable(split))), np.cumsum(sizes) - sizes
+        known = self.table.paths
+        scores = known.score[rows]
+        total = np.bincount(np.repeat(np.arange(len(texts)), sizes), scores[:, 0], len(texts))
+        losses = scores[:, :1] - scores
+        owner, lost, swapped = [], [], []
+        for text, (first, size) in enumerate(zip(begin.tolist(), sizes.tolist())):
+            for loss, made in self.swaps(losses[first:first + size]):
+                swapped += [(len(owner), at, rank) for at, rank in made]
+                owner.append(text)
+                lost.append(loss)
+        words = sizes[owner]
+        ends = np.cumsum(words)
+        rank = np.zeros(words.sum(), np.int64)
+        if swapped:
+            path, at, other = np.array(swapped).T
+            rank[(ends - words)[path] + at] = other
+        row = rows[runs(begin[owner], words)]
+        size = known.size[row, rank]
+        return np.array(owner), total[owner] - lost, np.cumsum([0, *size])[ends], known.ids[runs(known.start[row, rank], size)]
+
+    def encode(self, text: str) -> list[tuple[float, bytes]]:
+        """The `best` segmentations of a text, best first, as (score, 32-bit ids)."""
+        _, scores, ends, ids = self.encode_all([text])
+        return [(score, part.tobytes()) for score, part in zip(scores.tolist(), np.split(ids, ends[:-1]))]
+
+    def decode_all(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids, without the space that encoding adds in front."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.raw.take(ids.values)), b"").to_pylist()
+        return [raw.removeprefix(b" ").decode("utf-8", "surrogatepass") if known else None for raw, known in zip(joined, ids.is_valid().to_pylist())]
 
 
 _SHARED: dict[tuple[int, int], Segmenter] = {}

@@ -10,17 +10,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shardline.llm.pieces import Vocabulary, default_model, shared_segmenter
 from shardline.sources.tables import read_table
 
 BEST = 2
+PORTION_BYTES = 1 << 20
 
 
-def _id_lists(parts: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(part) // 4 for part in parts)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(parts))]))
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about a megabyte of text each."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(size // PORTION_BYTES)) + 1).tolist(), batch.num_rows]
+    for first, end in zip(cuts, cuts[1:]):
+        if first < end:
+            yield batch.slice(first, end - first)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, best: int = BEST) -> DataFrame:
@@ -33,18 +39,17 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, best: int = BEST)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = shared_segmenter(vocabulary, best)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = batch.slice(first, 256)
+            for rows in _portions(batch):
                 texts = [text or "" for text in rows.column("text").to_pylist()]
-                found = [segmenter.encode(text) for text in texts]
-                flat = [path for paths in found for path in paths]
-                each = pa.StructArray.from_arrays([pa.array([score for score, _ in flat], pa.float64()), _id_lists([ids for _, ids in flat])], ["score", "ids"])
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                owner, scores, ends, flat = segmenter.encode_all(texts)
+                ids = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(flat))
+                offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
+                first = ids.take(pa.array(offsets[:-1]))
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id").cast(pa.int64()),
-                    "n_pieces": pa.array([len(paths[0][1]) // 4 for paths in found], pa.int64()),
-                    "segmentations": pa.ListArray.from_arrays(pa.array(offsets), each),
-                    "restored": pa.array([segmenter.decode(paths[0][1]) == text for text, paths in zip(texts, found)], pa.bool_())})
+                    "n_pieces": pc.list_value_length(first).cast(pa.int64()),
+                    "segmentations": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(scores), ids], ["score", "ids"])),
+                    "restored": pa.array([text == back for text, back in zip(texts, segmenter.decode_all(first))], pa.bool_())})
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_pieces long, segmentations array<struct<score: double, ids: array<int>>>, restored boolean")
 
@@ -55,8 +60,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = shared_segmenter(vocabulary, 1)
         for batch in batches:
-            texts = [segmenter.decode(np.asarray(ids.values, dtype=np.int32).tobytes()) if ids.is_valid else None for ids in batch.column("ids")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "text": pa.array(segmenter.decode_all(batch.column("ids")), pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
